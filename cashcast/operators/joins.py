@@ -1,4 +1,12 @@
-"""Joins whose broadcast side is size-checked."""
+"""Joins whose broadcast side is size-checked.
+
+Landed lookup tables (such as agents) are counted before being broadcast; the
+count reads parquet footers only. Small tables derived inside a job (per-agent
+quantiles, distinct dates) are not counted, since that would run the job twice:
+they are left to adaptive execution, which broadcasts a side only after the
+shuffle that produced it has measured its size
+(``spark.sql.adaptive.autoBroadcastJoinThreshold``).
+"""
 
 from __future__ import annotations
 
