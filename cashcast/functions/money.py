@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 MONEY_TYPE = "decimal(24,4)"
+MONEY_SCALE = 10_000   # money parsed with four decimals; 1 unit = 1/10,000 naira
 
 
 def _col(c) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashcast.functions.dates import calendar_columns
-from cashcast.functions.money import MONEY_TYPE
+from cashcast.functions.money import MONEY_SCALE
 from cashcast.operators.scan import DEFAULT_BLOCK_WIDTH
 from cashcast.operators.statements import (dedupe_keep_reversals, lines_with_carried_balance,
                                            valid_lines, with_category)
@@ -34,33 +34,44 @@ def kept_lines(lines: DataFrame, agents: DataFrame | None, keys: list[str] = KEY
     return with_category(kept, agents)
 
 
+def _units(col: str):
+    """Money as a whole number of ten-thousandths: exact, and summed as longs."""
+    return (F.col(col) * F.lit(MONEY_SCALE)).cast("bigint")
+
+
+def _money(units):
+    return units.cast("double") / F.lit(float(MONEY_SCALE))
+
+
 def daily_totals(kept: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """One row per (keys, day): totals, closing balance and the 22 category columns.
 
-    A single partial + final aggregate; a busy day never needs one task.
+    A single partial + final aggregate; a busy day never needs one task. Amounts
+    are summed as exact long counts of 1/10,000 naira, which is exact like a
+    decimal sum but runs on primitive longs.
     """
-    zero = F.lit(0).cast(MONEY_TYPE)
-    amount_any = F.when(F.col("credit") > 0, F.col("credit")).otherwise(F.col("debit"))
+    debit, credit = _units("debit"), _units("credit")
+    amount_any = F.when(credit > 0, credit).otherwise(debit)
     aggs = [
-        F.sum("debit").alias("_debit"),
-        F.sum("credit").alias("_credit"),
+        F.sum(debit).alias("_debit"),
+        F.sum(credit).alias("_credit"),
         F.count(F.lit(1)).alias("Transaction_Count"),
         F.max_by("balance_carried", "row_seq").alias("_closing"),
     ]
     for cat in CATEGORIES:
         is_cat = F.col("category") == cat
-        amount = {"Withdrawal": F.col("credit"), "Deposit": F.col("debit")}.get(cat, amount_any)
-        aggs.append(F.coalesce(F.sum(F.when(is_cat, amount)), zero).alias(f"_{cat}_amt"))
+        amount = {"Withdrawal": credit, "Deposit": debit}.get(cat, amount_any)
+        aggs.append(F.coalesce(F.sum(F.when(is_cat, amount)), F.lit(0).cast("bigint")).alias(f"_{cat}_amt"))
         aggs.append(F.count_if(is_cat).alias(f"{cat}_Count"))
     daily = kept.groupBy(*keys, F.col("day").alias(DATE)).agg(*aggs)
     cols = {
-        "Total_Debit": F.col("_debit").cast("double"),
-        "Total_Credit": F.col("_credit").cast("double"),
+        "Total_Debit": _money(F.col("_debit")),
+        "Total_Credit": _money(F.col("_credit")),
         "Closing_Balance": F.col("_closing").cast("double"),
-        "Net_Flow": (F.col("_credit") - F.col("_debit")).cast("double"),
+        "Net_Flow": _money(F.col("_credit") - F.col("_debit")),
     }
     for cat in CATEGORIES:
-        cols[f"{cat}_Amount"] = F.col(f"_{cat}_amt").cast("double")
+        cols[f"{cat}_Amount"] = _money(F.col(f"_{cat}_amt"))
     # Days whose signed amounts cancel to zero on both sides are not active.
     return (daily.where(~((F.col("_debit") == 0) & (F.col("_credit") == 0)))
             .withColumns(cols))

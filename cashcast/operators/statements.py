@@ -27,25 +27,37 @@ def distinct_lines(lines: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return lines.dropDuplicates([*keys, "row_seq"])
 
 
-def with_amounts(lines: DataFrame) -> DataFrame:
-    """Add decimal ``debit``/``credit`` (strict, missing as 0), ``balance`` (strict, else
-    null), the ``day`` and the ``is_reversal`` flag."""
-    return lines.withColumns({
+def _line_fields(balance: bool = True) -> dict:
+    fields = {
         "debit": strict_money_or_zero("Debit"),
         "credit": strict_money_or_zero("Credit"),
-        "balance": strict_money("Balance"),
         "day": statement_day("TransactionDate"),
         "is_reversal": F.coalesce(F.upper(F.col("Reference")).contains("RVSL"), F.lit(False)),
-    })
+    }
+    if balance:
+        fields["balance"] = strict_money("Balance")
+    return fields
+
+
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add decimal ``debit``/``credit`` (strict, missing as 0), ``balance`` (strict, else
+    null), the ``day`` and the ``is_reversal`` flag."""
+    return lines.withColumns(_line_fields())
 
 
 def lines_with_carried_balance(lines: DataFrame, keys: list[str] = KEYS,
                                block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Distinct lines with ``balance_carried``: the latest parseable balance at or
-    before the line in statement order, over every line (dropped or not), else 0."""
-    parsed = with_amounts(lines)
-    return forward_fill_with_copies_removed(parsed, keys, "row_seq", "balance", "balance_carried",
-                                            default=0, block_width=block_width)
+    before the line in statement order, over every line (dropped or not), else 0.
+
+    Only the balance is parsed before the first shuffle; the other fields are
+    parsed after it, so parsing spreads over shuffle partitions even when the
+    landed files are few and large.
+    """
+    with_balance = lines.withColumn("balance", strict_money("Balance"))
+    carried = forward_fill_with_copies_removed(with_balance, keys, "row_seq", "balance", "balance_carried",
+                                               default=0, block_width=block_width)
+    return carried.withColumns(_line_fields(balance=False))
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
