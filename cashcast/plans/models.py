@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.models import scoring, trees
+from cashcast.models import scoring, trees, tuning
 from cashcast.models.registry import load_model, report_path
 from cashcast.operators.evaluation import binary_metrics, regression_metrics
 from cashcast.plans.statements import daily_table
@@ -119,3 +119,8 @@ def liquidity_plan_with_models(spark: SparkSession, data_dir: str, train_missing
         trees.ensure_models(spark, daily, data_dir, PLAN_MODELS)
     models = [load_model(spark, data_dir, n) for n in PLAN_MODELS]
     return scoring.liquidity_plan_with_models(daily, *models)
+
+
+def tune_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search over forest and boosted-tree settings on five expanding date folds."""
+    return tuning.tune(spark, daily_table(spark, data_dir))
