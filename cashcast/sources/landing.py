@@ -55,7 +55,7 @@ def repaired_header(header: Column) -> Column:
 
 
 def _cell(pos: Column) -> Column:
-    raw = F.when(pos > 0, F.element_at(F.col("cells"), pos.cast("int")))
+    raw = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
     return F.when(F.trim(raw) != "", raw)
 
 
