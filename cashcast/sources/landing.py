@@ -40,6 +40,25 @@ def file_kind(header: Column) -> Column:
             .otherwise(UNKNOWN))
 
 
+def _sql_list(names) -> str:
+    return "[" + ", ".join("'" + n + "'" for n in names) + "]"
+
+
+# Reference SQL (DuckDB) for the kind of every landed file, over a view named statement_files.
+FILE_KINDS_SQL = f"""
+SELECT file_id, agent_id,
+       CASE WHEN len(list_intersect(list_distinct(header), {_sql_list(CANONICAL_COLUMNS)})) = {len(CANONICAL_COLUMNS)}
+                 THEN 'FEATURE_ENGINEERED'
+            WHEN list_contains(header, 'Narration') AND list_contains(header, 'Reference')
+                 AND list_contains(header, 'Debit') AND list_contains(header, 'Credit')
+                 THEN 'RAW_STATEMENT'
+            WHEN len(list_intersect(list_distinct(header), {_sql_list(CANONICAL_COLUMNS)})) BETWEEN 10 AND {len(CANONICAL_COLUMNS) - 1}
+                 THEN 'PARTIALLY_ENGINEERED'
+            ELSE 'UNKNOWN' END AS kind
+FROM statement_files
+"""
+
+
 def detect_file_kinds(files: DataFrame) -> DataFrame:
     return files.select("file_id", "agent_id", file_kind(F.col("header")).alias("kind"))
 

@@ -66,3 +66,15 @@ def test_conform_is_order_free_and_repeatable(spark):
     a, b = [r.asDict() for r in conformed.orderBy("file_id").collect()]
     a.pop("file_id"), b.pop("file_id")
     assert a == b
+
+
+def test_file_kinds_match_reference_sql(spark, sf_mid):
+    import duckdb
+
+    from cashcast.plans.landing import detect_file_kinds
+    from cashcast.sources.tables import table_path
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW statement_files AS SELECT * FROM read_parquet('{table_path(sf_mid, 'statement_files')}')")
+    want = sorted(con.execute(landing.FILE_KINDS_SQL).fetchall())
+    got = sorted(tuple(r) for r in detect_file_kinds(spark, sf_mid).collect())
+    assert got == want
