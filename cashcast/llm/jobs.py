@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm import quality, sharding
-from cashcast.llm.tables import documents
+from cashcast.llm import lines, packing, quality, sharding, simhash, token_store
+from cashcast.llm.tables import documents, saved
+from cashcast.session import ensure_checkpoint_dir
 
 
-def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics and the quality verdict of every document."""
-    return quality.judge(documents(spark, data_dir))
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 1024 tokens."""
+    pieces = packing.token_pieces(documents(spark, data_dir), 1024, end_id=2)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(saved(digests, "pieces"), 1024)
 
 
 def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +27,28 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard(sized, 16, keys=("doc_id", "text_crc32"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    groups = simhash.near_duplicates(documents(spark, data_dir), shingle=3, radius=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to line deduplication, and a digest of what is left."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    kept = lines.drop_repeated_lines(lines.build_index(docs, min_chars=20, min_documents=3), docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store and describe what it gives back."""
+    path = f"{ensure_checkpoint_dir(spark)}/token-store-{uuid.uuid4().hex}"
+    token_store.write_store(documents(spark, data_dir), path, end_id=0)
+    return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    return quality.judge(documents(spark, data_dir))

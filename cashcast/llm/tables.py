@@ -38,3 +38,10 @@ def strip_spaces(column):
 def lower_ascii(column):
     """``column`` with only A to Z lower-cased."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def hash_sample(df: DataFrame, rows: int, key: str = "doc_id", total: int | None = None) -> DataFrame:
+    """About ``rows`` rows of ``df``, picked by a hash of ``key``: all of them if there are fewer."""
+    total = df.count() if total is None else total
+    share = min(1.0, rows / max(total, 1))
+    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40)))
