@@ -20,8 +20,8 @@ _SIGNS = r"!#-&(-/:-@\[-\^`{-~"
 #: A run of letters or of signs where the rule surely splits at both ends, else all up to the next white space.
 PIECES = re.compile(rf" ?[{_LETTERS}]++(?![^{_SIGNS}{_WHITE}])| ?[{_SIGNS}]++(?![^{_LETTERS}{_WHITE}])"
                     rf"| ?[^{_WHITE}]++|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-#: Pieces that are remembered, and characters that are encoded together.
-REMEMBERED, TOGETHER = 1_000_000, 1 << 20
+#: Pieces that are remembered, the characters of the longest, and those encoded together.
+REMEMBERED, LONGEST, TOGETHER = 1_000_000, 40, 1 << 19
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -45,19 +45,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(contents)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _short(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each piece. Those without white space inside are encoded together, a line break between them."""
+        single = [p for p in pieces if len(p) <= LONGEST and not p.isspace()]
+        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(single)], add_special_tokens=False)[0].ids, dtype=self.dtype)
+        ends = np.append(np.flatnonzero(ids == self.line_break), len(ids)) * ids.itemsize
+        joined = ids.tobytes()
+        known = dict(zip(single, map(joined.__getitem__, map(slice, np.append(0, ends[:-1] + ids.itemsize).tolist(), ends.tolist()))))
+        rest = [p for p in pieces if p not in known]
+        return known | dict(zip(rest, self._plain(rest)))
+
     def _joined(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [None if any(s in t for s in self.special) else PIECES.findall(t) for t in texts]
+        """The ids of some texts, each piece looked up once."""
+        pieces, ends = [], []
+        for text in texts:
+            pieces += PIECES.findall(text) if not any(s in text for s in self.special) else [text]
+            ends.append(len(pieces))
+        found = list(map(self.known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = self._short(dict.fromkeys(pieces[i] for i in missing))
+        for i in missing:
+            found[i] = new[pieces[i]]
+        self.known.update((p, ids) for p, ids in new.items() if len(p) <= LONGEST)
         if len(self.known) > REMEMBERED:  # the first half came first, so it is more frequent
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-        new = list(set().union(*filter(None, split)) - self.known.keys())
-        self.known.update(zip(new, self._plain(new)))
-        for text, pieces in zip(texts, split):
-            yield np.frombuffer(self._plain([text])[0] if pieces is None else b"".join(map(self.known.__getitem__, pieces)), dtype=self.dtype)
+        for start, end in zip([0, *ends], ends):
+            yield np.frombuffer(b"".join(found[start:end]), dtype=self.dtype)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
