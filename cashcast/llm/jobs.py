@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm import lines, packing, quality, sharding, simhash, token_store
+from cashcast.llm import decontaminate, lines, packing, quality, sharding, simhash, token_store
 from cashcast.llm.tables import documents, saved
 from cashcast.session import ensure_checkpoint_dir
 
@@ -29,6 +29,11 @@ def assign_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, with the item and how much of it they hold."""
+    return decontaminate.find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicates(documents(spark, data_dir), shingle=3, radius=2)
