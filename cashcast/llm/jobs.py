@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm import decontaminate, lines, packing, quality, sharding, simhash, token_store
+from cashcast.llm import decontaminate, language, lines, packing, pii, quality, sharding, simhash, token_store, toxicity
 from cashcast.llm.tables import documents, saved
 from cashcast.session import ensure_checkpoint_dir
 
@@ -34,6 +34,36 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+def _fold(parts: int) -> Column:
+    """The part, of so many, that a document belongs to by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of what patterns find, and all spans."""
+    found = documents(spark, data_dir).select("doc_id", pii.personal_data(F.col("text"), pii.train()).alias("found"))
+    fixed = F.filter("found", lambda x: x["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter(fixed, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, data_dir)
+    found = language.predict(F.col("text"), language.labelled_samples(docs.where(_fold(4) != 2)))
+    return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from two thirds of the labels."""
+    docs = documents(spark, data_dir)
+    weights = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(_fold(3) != 1))
+    scored = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), toxicity.score(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicates(documents(spark, data_dir), shingle=3, radius=2)
