@@ -20,6 +20,9 @@ Our number is {phone +234 802 555 0143}.
 Call {phone (555) 010-4477} after 6 pm.
 Telephone {phone 555-010-2233} between 9 and 17.
 Phone: {phone (020) 7946-0123}, extension 12.
+Paid by {phone +1 (555) 010-2299} {card 4111111111111111} today.
+From {phone +1 (555) 010-7301} {card 5500000000000004} again.
+User {email li.w@mail.example.net} {phone +1 (555) 010-4410} {ip 203.0.113.9} {card 4012888888881881}
 Ring {phone 0802-555-0199} for help.
 token = "{secret 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b}"
 password {secret hunter2X9qLm7} was posted by mistake.
