@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashcast.llm.tables import SPACES, lower_ascii, strip_spaces
+from cashcast.llm.tables import SPACES, lower_ascii, saved, strip_spaces
 
 WINDOW = 5
 #: Parts over which the documents holding one very common line are spread.
@@ -88,10 +88,10 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = 50, doc_id: str = "d
                     F.aggregate("lost.chars", F.lit(0).cast("long"), lambda a, b: a + b).alias("lost_chars")))
 
 
-def _with_lost(rows: DataFrame, lost: DataFrame) -> DataFrame:
+def _with_lost(rows: DataFrame, lost: DataFrame, how: str = "left") -> DataFrame:
     """``rows`` (_id, _host, _hash and more) with what each loses."""
     return rows.join(lost, F.col("_id").eqNullSafe(F.col("id")) & F.col("_host").eqNullSafe(F.col("host"))
-                     & (F.col("_hash") == F.col("text_hash")), "left")
+                     & (F.col("_hash") == F.col("text_hash")), how)
 
 
 def _line_chars(text: Column) -> Column:
@@ -104,6 +104,22 @@ def _base_failed(min_words: int = 10, max_repeat_percent: int = 20) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
+def _verdicts(docs: DataFrame, max_documents: int, max_lost: float, doc_id: str, text: str, host: str) -> DataFrame:
+    """The verdict on each document by its key, with the lines it loses.
+
+    It is stored, since a filter on a column of :func:`text_statistics` would be moved
+    below it and compute its arrays once for each of their elements.
+    """
+    clean = F.coalesce(F.col(text), F.lit(""))
+    rows = text_statistics(docs.select(F.col(doc_id).alias("_id"), F.col(host).alias("_host"), F.xxhash64(clean).alias("_hash"),
+                                       _line_chars(clean).alias("_chars"), F.col(text).alias("_t")), "_t")
+    lost = boilerplate_lines(docs, max_documents, doc_id, text, host)
+    share = F.coalesce(F.col("lost_chars") / F.col("_chars"), F.lit(0.0))
+    return saved(_with_lost(rows, lost).select(
+        "_id", "_host", "_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        _base_failed().alias("base_failed"), share.alias("lost_share"), (~_base_failed() & (share <= max_lost)).alias("kept"), "lost"), "verdicts")
+
+
 def judge(docs: DataFrame, max_documents: int = 50, max_lost: float = 0.7, doc_id: str = "doc_id",
           text: str = "text", host: str = "source") -> DataFrame:
     """One row per document: its statistics, ``base_failed``, ``lost_share`` and ``kept``.
@@ -112,28 +128,20 @@ def judge(docs: DataFrame, max_documents: int = 50, max_lost: float = 0.7, doc_i
     repeated windows, and loses at most ``max_lost`` of its line characters to
     boilerplate.
     """
-    clean = F.coalesce(F.col(text), F.lit(""))
-    rows = text_statistics(docs.select(F.col(doc_id).alias("_id"), F.col(host).alias("_host"), F.xxhash64(clean).alias("_hash"),
-                                       _line_chars(clean).alias("_chars"), F.col(text).alias("_t")), "_t")
-    lost = boilerplate_lines(docs, max_documents, doc_id, text, host)
-    share = F.coalesce(F.col("lost_chars") / F.col("_chars"), F.lit(0.0))
-    return (_with_lost(rows, lost)
-            .select(F.col("_id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    _base_failed().alias("base_failed"), share.alias("lost_share"),
-                    (~_base_failed() & (share <= max_lost)).alias("kept")))
+    verdicts = _verdicts(docs, max_documents, max_lost, doc_id, text, host)
+    return verdicts.withColumnRenamed("_id", doc_id).drop("_host", "_hash", "lost")
 
 
 def apply_rules(docs: DataFrame, max_documents: int = 50, max_lost: float = 0.7, doc_id: str = "doc_id",
                 text: str = "text", host: str = "source") -> DataFrame:
     """The documents that :func:`judge` keeps, without their boilerplate lines; all columns stay."""
-    clean = F.coalesce(F.col(text), F.lit(""))
-    inner = docs.select(F.struct(*docs.columns).alias("_row"), F.col(doc_id).alias("_id"), F.col(host).alias("_host"),
-                        F.xxhash64(clean).alias("_hash"), _line_chars(clean).alias("_chars"), F.col(text).alias("_t"))
-    stats = text_statistics(inner, "_t").where(~_base_failed())
-    lost = boilerplate_lines(docs, max_documents, doc_id, text, host)
-    kept = _with_lost(stats, lost).where(F.coalesce(F.col("lost_chars") / F.col("_chars"), F.lit(0.0)) <= max_lost)
+    verdicts = _verdicts(docs, max_documents, max_lost, doc_id, text, host)
+    kept = verdicts.where("kept").select(F.col("_id").alias("id"), F.col("_host").alias("host"), F.col("_hash").alias("text_hash"), "lost")
     whole = F.col("_row")[text]
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col(doc_id).alias("_id"), F.col(host).alias("_host"),
+                       F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("_hash"))
     lines = F.arrays_zip(F.split(whole, "\n").alias("line"), line_hashes(whole).alias("hash"))
     left = F.array_join(F.transform(F.filter(lines, lambda x: x["hash"].isNull() | ~F.array_contains("lost", x["hash"])), lambda x: x["line"]), "\n")
     new_text = F.when(F.col("lost").isNull(), whole).otherwise(left)
-    return kept.select(*(new_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
+    return (_with_lost(rows, kept.dropDuplicates(["id", "host", "text_hash"]), "inner")
+            .select(*(new_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns)))
