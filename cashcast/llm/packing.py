@@ -28,7 +28,8 @@ from pyspark.sql.window import Window
 from cashcast.llm.tables import saved
 from cashcast.llm.tokens import encoder, vocabulary
 
-BLOCK_ROWS = 20_000
+#: Pieces that are ranked in one task, and that are handed to Spark together, about.
+BLOCK_ROWS, ROWS_TOGETHER = 20_000, 1000
 
 
 def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None,
@@ -40,14 +41,18 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokeniz
     contents = vocabulary(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["doc_id", "piece", "start", "length", "ids"]
         for batch in batches:
             rows = []
             for key, ids in zip(batch["doc_id"], encoder(contents).encode(batch["text"])):
+                if len(rows) >= ROWS_TOGETHER:  # so that a batch's ids are not all held at once
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 ids = np.append(ids, end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(key, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(rows, columns=columns)
 
     given = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = given.schema["doc_id"].dataType.simpleString()
