@@ -21,7 +21,7 @@ _SIGNS = r"!#-&(-/:-@\[-\^`{-~"
 PIECES = re.compile(rf" ?[{_LETTERS}]++(?![^{_SIGNS}{_WHITE}])| ?[{_SIGNS}]++(?![^{_LETTERS}{_WHITE}])"
                     rf"| ?[^{_WHITE}]++|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Pieces that are remembered, the characters of the longest, and those encoded together.
-REMEMBERED, LONGEST, TOGETHER = 800_000, 40, 1 << 19
+REMEMBERED, LONGEST, TOGETHER = 900_000, 40, 1 << 19
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -73,8 +73,8 @@ class Encoder:
         for i in missing:
             found[i] = new[pieces[i]]
         self.known.update((p, ids) for p, ids in new.items() if len(p) <= LONGEST)
-        if len(self.known) > REMEMBERED:  # the first half came first, so it is more frequent
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        if len(self.known) > REMEMBERED:  # pieces that came first are more frequent, so the last eighth goes
+            self.known = dict(islice(self.known.items(), REMEMBERED * 7 // 8))
         for start, end in zip([0, *ends], ends):
             yield np.frombuffer(b"".join(found[start:end]), dtype=self.dtype)
 
