@@ -7,7 +7,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ _SIGNS = r"!#-&(-/:-@\[-\^`{-~"
 PIECES = re.compile(rf" ?[{_LETTERS}]++(?![^{_SIGNS}{_WHITE}])| ?[{_SIGNS}]++(?![^{_LETTERS}{_WHITE}])"
                     rf"| ?[^{_WHITE}]++|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Pieces that are remembered, the characters of the longest, and those encoded together.
-REMEMBERED, LONGEST, TOGETHER = 900_000, 40, 1 << 19
+REMEMBERED, LONGEST, TOGETHER = 690_000, 40, 1 << 19
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -74,7 +73,8 @@ class Encoder:
             found[i] = new[pieces[i]]
         self.known.update((p, ids) for p, ids in new.items() if len(p) <= LONGEST)
         if len(self.known) > REMEMBERED:  # pieces that came first are more frequent, so the last eighth goes
-            self.known = dict(islice(self.known.items(), REMEMBERED * 7 // 8))
+            for _ in range(len(self.known) - REMEMBERED * 7 // 8):
+                self.known.popitem()
         for start, end in zip([0, *ends], ends):
             yield np.frombuffer(b"".join(found[start:end]), dtype=self.dtype)
 
