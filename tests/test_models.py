@@ -35,7 +35,7 @@ def test_forest_recovers_planted_signal_and_round_trips(spark, tmp_path):
     saved = PipelineModel.load(model_path(spark, "planted", "rf_withdrawal"))
     again = trees.score(saved, test).select("p").collect()
     first = trees.score(saved, test).select("p").collect()
-    assert again == first
+    assert sorted(again) == sorted(first)  # rows of a table come in no fixed order
     imp = trees.feature_importance(spark, "planted", ["rf_withdrawal"]).collect()
     assert len(imp) == 46 and abs(sum(r["importance"] for r in imp) - 1) < 1e-9
     top = max(imp, key=lambda r: r["importance"])
