@@ -20,7 +20,7 @@ _SIGNS = r"!#-&(-/:-@\[-\^`{-~"
 PIECES = re.compile(rf" ?[{_LETTERS}]++(?![^{_SIGNS}{_WHITE}])| ?[{_SIGNS}]++(?![^{_LETTERS}{_WHITE}])"
                     rf"| ?[^{_WHITE}]++|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 #: Pieces that are remembered, the characters of the longest, and those encoded together.
-REMEMBERED, LONGEST, TOGETHER = 690_000, 40, 1 << 19
+REMEMBERED, LONGEST, TOGETHER = 850_000, 40, 1 << 19
 
 
 def vocabulary(path: str | None = None) -> str:
