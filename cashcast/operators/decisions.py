@@ -18,6 +18,8 @@ SAFETY_BUFFER = 0.15      # cash reserve = predicted withdrawal x (1 + buffer)
 FLOAT_BUFFER = 0.10       # float top-up = predicted deposit x (1 + buffer)
 BASELINE_DAYS = 30
 BASELINE_MODEL = "Historical Baseline"
+BACKTEST_BUFFERS = tuple(range(0, 101, 5))   # percent
+NO_DIFFERENCE = 0.005     # half a kobo
 
 
 def recommended_reserve(prediction, buffer: float = SAFETY_BUFFER):
@@ -60,6 +62,33 @@ def agent_baselines(daily: DataFrame, keys: list[str] = KEYS, days: int = BASELI
     )
 
 
+def trailing_baseline(keys: list[str] = KEYS, days: int = BASELINE_DAYS):
+    """The baseline as each day knew it: the mean withdrawal of that and up to ``days - 1`` earlier rows."""
+    w = Window.partitionBy(*keys).orderBy(DATE).rowsBetween(1 - days, 0)
+    return F.avg("Withdrawal_Amount").over(w)
+
+
+def reserve_backtest(daily: DataFrame, keys: list[str] = KEYS, buffers=BACKTEST_BUFFERS) -> DataFrame:
+    """Replay the baseline reserve over every past day at each safety buffer (percent).
+
+    Per agent and buffer: on how many days the next day's withdrawals exceeded the
+    reserve and by how much in all, and how much of the reserve lay idle on the others.
+    """
+    replay = daily.select(*keys, F.col(TARGET_WITHDRAWAL).alias("_actual"), trailing_baseline(keys).alias("_baseline"))
+    each = replay.withColumn("buffer_pct", F.explode(F.array(*[F.lit(b).cast("bigint") for b in buffers])))
+    reserve = F.col("_baseline") * (100 + F.col("buffer_pct")) / 100
+    # Rounding takes floating-point noise off differences of exactly half a kobo.
+    short = each.withColumn("_short", F.round(F.col("_actual") - reserve, 6))
+
+    def total(amount, where):
+        return F.coalesce(F.sum(F.when(where, amount)), F.lit(0.0))
+
+    missing, idle = F.col("_short") > NO_DIFFERENCE, F.col("_short") < -NO_DIFFERENCE
+    return short.groupBy(*keys, "buffer_pct").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(missing).alias("short_days"),
+        total(F.col("_short"), missing).alias("short_amount"), total(-F.col("_short"), idle).alias("idle_amount"))
+
+
 def liquidity_plan(daily: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Tomorrow's plan without saved models: the 30-day baseline demand, its
     reserve, the planning-screen risk band, no deposit and no top-up."""

@@ -92,7 +92,8 @@ def distinct_log(log: DataFrame) -> DataFrame:
 
 
 def finite(col: str):
-    return F.col(col).isNotNull() & ~F.isnan(F.col(col))
+    """Neither null, NaN (which sorts above infinity) nor infinite."""
+    return F.col(col).isNotNull() & (F.abs(F.col(col)) < float("inf"))
 
 
 def forecast_accuracy(log: DataFrame, daily: DataFrame) -> DataFrame:

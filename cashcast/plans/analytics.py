@@ -97,6 +97,11 @@ def run_liquidity_plan(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     return write_table(liquidity_plan(spark, data_dir), out_dir)
 
 
+def reserve_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline reserve replayed over every past day at safety buffers of 0 to 100%."""
+    return dec.reserve_backtest(daily_table(spark, data_dir))
+
+
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per agent."""
     return dec.overview_kpis(daily_table(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.models import scoring, trees, tuning
+from cashcast.models import retraining, scoring, trees, tuning
 from cashcast.models.registry import load_model, report_path
 from cashcast.operators.evaluation import binary_metrics, regression_metrics
 from cashcast.plans.statements import daily_table
@@ -124,3 +124,8 @@ def liquidity_plan_with_models(spark: SparkSession, data_dir: str, train_missing
 def tune_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search over forest and boosted-tree settings on five expanding date folds."""
     return tuning.tune(spark, daily_table(spark, data_dir))
+
+
+def quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error per quarter of a retrained, a never-retrained and a baseline withdrawal forecast."""
+    return retraining.compare_quarterly_retraining(spark, daily_table(spark, data_dir), data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashcast.operators import balances
 from cashcast.operators import daily as daily_ops
 from cashcast.operators import statements as st
 from cashcast.sources import tables
@@ -53,3 +54,8 @@ def run_statement_quality_report(spark: SparkSession, data_dir: str, daily_dir:
 def amount_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent: money the strict reading zeroes and lenient reading would recover."""
     return st.amount_parse_audit(tables.statement_lines(spark, data_dir))
+
+
+def statement_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per statement file: stated balances that its lines do not explain."""
+    return balances.statement_balance_audit(tables.statement_lines(spark, data_dir))

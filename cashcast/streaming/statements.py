@@ -35,7 +35,7 @@ def distinct_line_stream(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["agent_id", "row_seq"])
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def run_available(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
@@ -47,7 +47,7 @@ def run_dedupe_lines(spark: SparkSession, source: str, out_dir: str, checkpoint:
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct line once to a parquet sink; returns the sink read back."""
     stream = distinct_line_stream(read_line_stream(spark, source, max_files_per_trigger))
-    _run(stream.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    run_available(stream.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
     return spark.read.schema(STATEMENT_LINES_SCHEMA).parquet(out_dir)
 
 
@@ -67,7 +67,7 @@ def run_daily_totals(spark: SparkSession, source: str, table_dir: str, checkpoin
     agg = daily_totals_stream(read_line_stream(spark, source, max_files_per_trigger))
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: upsert_batch(df, bid, table_dir, ["agent_id", "TransactionDate"])))
-    _run(writer, checkpoint)
+    run_available(writer, checkpoint)
     return read_latest(spark, table_dir, DAILY_TOTALS_SCHEMA)
 
 
@@ -87,7 +87,7 @@ def run_latest_balance(spark: SparkSession, source: str, table_dir: str, checkpo
     agg = latest_balance_stream(read_line_stream(spark, source, max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: upsert_batch(df, bid, table_dir, ["agent_id"]))
-    _run(writer, checkpoint)
+    run_available(writer, checkpoint)
     return read_latest(spark, table_dir, LATEST_BALANCE_SCHEMA)
 
 
@@ -101,7 +101,7 @@ def run_request_baselines(spark: SparkSession, source: str, plan: DataFrame, out
     p = plan.select("agent_id", "predicted_withdrawal", "recommended_reserve", "risk_level")
     answers = requests.join(p, "agent_id", "left").select(
         "request_id", "agent_id", "target_date", "predicted_withdrawal", "recommended_reserve", "risk_level")
-    _run(answers.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    run_available(answers.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
     return spark.read.parquet(out_dir)
 
 
