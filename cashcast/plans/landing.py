@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cashcast.operators.daily import daily_features
 from cashcast.operators.joins import maybe_broadcast
-from cashcast.sources import landing, tables
+from cashcast.sources import landing, tables, workbooks
 from cashcast.sources.sinks import write_table
 
 
@@ -61,3 +61,13 @@ def run_ingest_landing_files(spark: SparkSession, landing_dir: str, out_dir: str
     write_table(quarantine, os.path.join(out_dir, "quarantine"))
     write_table(repair_log, os.path.join(out_dir, "repair_log"))
     return daily
+
+
+def read_statement_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement lines of all spreadsheet statements received by mail, in sheet row order."""
+    return workbooks.read_statement_workbooks(tables.statement_workbooks(spark, data_dir))
+
+
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spreadsheet statements that cannot be read, with the reason."""
+    return workbooks.unreadable_workbooks(tables.statement_workbooks(spark, data_dir))

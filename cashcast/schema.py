@@ -146,6 +146,14 @@ FORECAST_LOG_SCHEMA = T.StructType([
     T.StructField("session_id", T.StringType()),
 ])
 
+STATEMENT_WORKBOOKS_SCHEMA = T.StructType([
+    T.StructField("workbook_id", T.LongType()),
+    T.StructField("agent_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "agents": AGENTS_SCHEMA,
     "statement_files": STATEMENT_FILES_SCHEMA,
@@ -153,4 +161,5 @@ TABLE_SCHEMAS = {
     "upload_rows": UPLOAD_ROWS_SCHEMA,
     "forecast_requests": FORECAST_REQUESTS_SCHEMA,
     "forecast_log": FORECAST_LOG_SCHEMA,
+    "statement_workbooks": STATEMENT_WORKBOOKS_SCHEMA,
 }

@@ -48,3 +48,7 @@ def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_log")
+
+
+def statement_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "statement_workbooks")

@@ -1,122 +1,165 @@
-"""Bulk reading of agents' spreadsheet statements (.xlsx, first sheet only).
+"""Bulk reading of agents' spreadsheet statements (.xlsx, first tab only).
 
-Files are read with Spark's ``binaryFile`` source and parsed per file inside
-``mapInPandas`` with the standard library (an .xlsx file is a zip of XML
-parts). Each data row becomes a statement line whose ``row_seq`` is its sheet
-row number, so statement order is the sheet order. The date column may carry
-any of the accepted date-column names.
+An .xlsx file is a zip of XML parts, read here with the standard library. One file
+holds a month of one agent's lines, so each is parsed whole inside ``mapInPandas``
+and Spark spreads the files. Cells become the texts that other statements carry:
+dates as ISO text, numbers as plain decimals.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
-import os
 import posixpath
 import re
 import zipfile
+import zlib
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.schema import DATE_COLUMN_ALIASES
-
-NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
-      "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
-      "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
-CELL_SCHEMA = "file_path string, sheet_row bigint, cells array<string>"
-OUT_COLUMNS = ["TransactionDate", "TransactionTime", "Narration", "Reference", "Debit", "Credit", "Balance"]
-
-
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+from cashcast.schema import DATE_COLUMN_ALIASES, RAW_REQUIRED, STATEMENT_TEXT_COLUMNS
+
+MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# Number formats that show dates or times without being defined in the file.
+BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, KeyError, IndexError,
+              ValueError, ArithmeticError, NotImplementedError)
+WORKBOOK_COLUMNS = ["workbook_id", "agent_id", "file_name"]
+PARSED_SCHEMA = ("workbook_id bigint, agent_id bigint, file_name string, row_seq bigint, "
+                 + ", ".join(f"{c} string" for c in STATEMENT_TEXT_COLUMNS) + ", problem string")
+
+
+def _texts(node) -> str:
+    """The text of a string item, its formatted runs joined (phonetic hints left out)."""
+    return "".join(t.text or "" for part in node for t in ([part] if part.tag == MAIN + "t" else
+                                                           part.findall(MAIN + "t") if part.tag == MAIN + "r" else []))
+
+
+def _first_tab(book: zipfile.ZipFile) -> str:
+    first = ElementTree.fromstring(book.read("xl/workbook.xml")).find(f"{MAIN}sheets/{MAIN}sheet")
+    if first is None:
+        raise ValueError("no tab")
+    for relation in ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")):
+        if relation.get("Id") == first.get(RELATION_ID):
+            return posixpath.normpath(posixpath.join("/xl", relation.get("Target"))).lstrip("/")
+    raise ValueError("first tab is missing")
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Positions of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+    dates = set(BUILT_IN_DATE_FORMATS)
+    for f in styles.iter(MAIN + "numFmt"):
+        pattern = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode", ""))
+        if re.search("[ymdhs]", pattern, re.IGNORECASE):
+            dates.add(int(f.get("numFmtId")))
+    formats = styles.findall(f"{MAIN}cellXfs/{MAIN}xf")
+    return {i for i, x in enumerate(formats) if int(x.get("numFmtId", 0)) in dates}
+
+
+def date_text(serial: float) -> str:
+    """ISO text of a date number (1900 system): a day, a day and time, or below 1 a time."""
+    seconds = round(serial * 86400)
+    # The 1900 system counts a 29 February 1900 that never was.
+    moment = dt.datetime(1899, 12, 30 if seconds >= 60 * 86400 else 31) + dt.timedelta(seconds=seconds)
+    if seconds < 86400:
+        return f"{moment:%H:%M:%S}"
+    return moment.isoformat(" ") if seconds % 86400 else moment.date().isoformat()
+
+
+def number_text(value: str) -> str:
+    """A stored number as a plain decimal, with the 15 digits that spreadsheets keep."""
+    return format(Decimal(format(float(value), ".15g")), "f")
+
+
+def _column(reference: str) -> int:
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
+    for letter in re.match("[A-Z]+", reference).group():
+        n = n * 26 + ord(letter) - 64
     return n - 1
 
 
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    first = wb.find("m:sheets/m:sheet", NS)
-    rid = first.get(f"{{{NS['r']}}}id")
-    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall("rel:Relationship", NS):
-        if rel.get("Id") == rid:
-            target = rel.get("Target")
-            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    raise ValueError("workbook has no first sheet")
-
-
 def sheet_rows(content: bytes):
-    """Yield (row number, list of cell texts) of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
+    """Yield (sheet row number, {column: text}) of the first tab; error cells are absent."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
-        sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-        for row in sheet.iter(f"{{{NS['m']}}}row"):
-            values: dict[int, str | None] = {}
-            for c in row.findall("m:c", NS):
-                kind = c.get("t")
-                if kind == "inlineStr":
-                    text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
-                else:
-                    v = c.find("m:v", NS)
-                    text = None if v is None else v.text
-                    if kind == "s" and text is not None:
-                        text = shared[int(text)]
-                values[_column_index(c.get("r"))] = text
-            width = max(values) + 1 if values else 0
-            yield int(row.get("r")), [values.get(i) for i in range(width)]
+        if "xl/sharedStrings.xml" in book.namelist():
+            shared = [_texts(item) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+        dates = _date_styles(book)
+        sheet = ElementTree.fromstring(book.read(_first_tab(book)))
+    number = 0
+    for row in sheet.iter(MAIN + "row"):
+        number = int(row.get("r", number + 1))
+        cells, column = {}, -1
+        for cell in row.findall(MAIN + "c"):
+            column = _column(cell.get("r")) if cell.get("r") else column + 1
+            kind, value = cell.get("t", "n"), cell.findtext(MAIN + "v")
+            if kind == "inlineStr":
+                inline = cell.find(MAIN + "is")
+                value = None if inline is None else _texts(inline)
+            elif kind == "e" or not value:
+                value = None
+            elif kind == "s":
+                value = shared[int(value)]
+            elif kind == "n":
+                value = date_text(float(value)) if int(cell.get("s", 0)) in dates else number_text(value)
+            if value is not None:
+                cells[column] = value
+        yield number, cells
+
+
+def statement_rows(content: bytes) -> list[tuple]:
+    """(sheet row number, the seven statement texts) of each row with any of them."""
+    rows = sheet_rows(content)
+    number, header = next(rows, (1, {}))
+    names = {name.strip().lower(): column for column, name in header.items()}
+    day = next((names[a.lower()] for a in DATE_COLUMN_ALIASES if a.lower() in names), None)
+    if number != 1 or day is None or any(c.lower() not in names for c in RAW_REQUIRED):
+        raise ValueError("no statement header in row 1")
+    columns = [day, *(names.get(c.lower()) for c in STATEMENT_TEXT_COLUMNS[1:])]
+    lines = [(n, *map(cells.get, columns)) for n, cells in rows]
+    return [line for line in lines if any(v is not None for v in line[1:])]
 
 
 def _parse(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for number, cells in sheet_rows(bytes(content)):
-                out.append((path, number, cells))
-        yield pd.DataFrame(out, columns=["file_path", "sheet_row", "cells"])
+    blank = (None,) * (1 + len(STATEMENT_TEXT_COLUMNS))
+    names = [*WORKBOOK_COLUMNS, "row_seq", *STATEMENT_TEXT_COLUMNS, "problem"]
+    for books in batches:
+        for *book, content in books[[*WORKBOOK_COLUMNS, "content"]].itertuples(index=False, name=None):
+            try:
+                lines = [(*book, *line, None) for line in statement_rows(content)]
+            except UNREADABLE as problem:
+                lines = [(*book, *blank, f"{type(problem).__name__}: {problem}")]
+            yield pd.DataFrame(lines, columns=names).astype({"row_seq": "Int64"})
 
 
-def read_sheet_cells(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Every row of every workbook's first sheet: (file_path, sheet_row, cells)."""
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob)
-    return raw.select("path", "content").mapInPandas(_parse, CELL_SCHEMA)
+def _parsed(workbooks: DataFrame) -> DataFrame:
+    return workbooks.select(*WORKBOOK_COLUMNS, "content").mapInPandas(_parse, PARSED_SCHEMA)
 
 
-def read_statement_workbooks(spark: SparkSession, path_glob: str, files: DataFrame | None = None) -> DataFrame:
-    """Statement lines from a folder of workbooks, in sheet row order.
+def read_statement_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Statement lines of workbooks (workbook_id, agent_id, file_name, content).
 
-    The first sheet row is the header; a statement's date column may use any
-    accepted name. With ``files`` (the landed-file table), lines get the file's
-    ``agent_id`` and ``file_id`` by file name.
+    ``row_seq`` is the row number in the sheet, so statement order is sheet order.
+    Files that cannot be read give no lines; :func:`unreadable_workbooks` lists them.
     """
-    cells = read_sheet_cells(spark, path_glob)
-    header = cells.where(F.col("sheet_row") == 1).select("file_path", F.col("cells").alias("header"))
-    data = cells.where(F.col("sheet_row") > 1).join(header, "file_path")
-
-    def pick(names):
-        pos = None
-        for name in names:
-            p = F.array_position(F.col("header"), name)
-            pos = p if pos is None else F.when(pos > 0, pos).otherwise(p)
-        return F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
-
-    cols = {"TransactionDate": pick(DATE_COLUMN_ALIASES)}
-    for c in OUT_COLUMNS[1:]:
-        cols[c] = pick([c])
-    lines = data.select("file_path", F.col("sheet_row").alias("row_seq"),
-                        *[v.alias(k) for k, v in cols.items()])
-    lines = lines.withColumn("file_name", F.element_at(F.split("file_path", "/"), -1))
-    if files is not None:
-        lines = lines.join(files.select("file_name", "agent_id", "file_id").dropDuplicates(["file_name"]),
-                           "file_name", "left")
-    return lines
-
-
-def workbook_glob(folder: str) -> str:
-    return os.path.join(folder, "*.xlsx")
+    return _parsed(workbooks).where(F.col("problem").isNull()).drop("problem")
+
+
+def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Workbooks that hold no readable statement, with the reason, to ask their senders again."""
+    return _parsed(workbooks).where(F.col("problem").isNotNull()).select(*WORKBOOK_COLUMNS, "problem")
+
+
+def workbooks_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The .xlsx files of a folder as workbooks; their agents are not known."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    return files.select(F.xxhash64("path").alias("workbook_id"), F.lit(None).cast("bigint").alias("agent_id"),
+                        F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cashcast.models import trees
 from cashcast.models.registry import model_path
+from cashcast.models.retraining import compare_quarterly_retraining
 from cashcast.schema import CANONICAL_COLUMNS, canonical_struct
 
 
@@ -41,3 +42,15 @@ def test_forest_recovers_planted_signal_and_round_trips(spark, tmp_path):
     top = max(imp, key=lambda r: r["importance"])
     assert top["feature"] in ("Withdrawal_Amount", "Average_Withdrawal_Size")
     spark.conf.unset("spark.cashcast.workspace")
+
+
+def test_quarterly_retraining_uses_only_what_was_known(spark, tmp_path):
+    spark.conf.set("spark.cashcast.workspace", str(tmp_path))
+    daily = _planted(spark, 500)   # six quarters from January 2024
+    fifth, sixth = compare_quarterly_retraining(spark, daily, "quarters").collect()
+    assert (str(fifth["quarter_start"]), fifth["n_train"], fifth["n_test"]) == ("2025-01-01", 365, 90)
+    assert (sixth["n_train"], sixth["n_test"]) == (455, 44)
+    assert fifth["retrained_RMSE"] == fifth["stale_RMSE"] < fifth["baseline_RMSE"]
+    known = daily.where("TransactionDate < '2025-04-01'")
+    assert compare_quarterly_retraining(spark, known, "known").first()["retrained_RMSE"] == fifth["retrained_RMSE"]
+    spark.conf.unset("spark.cashcast.workspace")

@@ -5,9 +5,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cashcast.operators.daily import daily_features
-from cashcast.schema import STATEMENT_LINES_SCHEMA
+from cashcast.operators.evaluation import forecast_variation
+from cashcast.schema import FORECAST_LOG_SCHEMA, STATEMENT_LINES_SCHEMA
 from cashcast.streaming import incremental
 from cashcast.streaming import statements as streams
+from cashcast.streaming.forecasts import run_forecast_variation
 from fixtures import GOLDEN_LINES
 
 
@@ -56,3 +58,19 @@ def test_incremental_equals_batch_and_is_repeatable(spark):
     assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
     again = incremental.run_once(spark, lines, None, state, dt.datetime(2024, 1, 31))
     assert again.exceptAll(full).count() == 0 and again.count() == full.count()
+
+
+def test_forecast_variation_stream_matches_batch_in_any_order(spark):
+    at = dt.datetime(2025, 6, 1)
+    rows = [(i, 1 + i % 2, [" RF_withdrawal", "rf_withdrawal"][i % 3 == 0], at.date(), v, at, "s")
+            for i, v in enumerate([100.0, 5.0, 100.4, 5.0, None, 5.0, float("nan"), 5.0, 90.0, float("inf")])]
+    expected = sorted(forecast_variation(spark.createDataFrame(rows, FORECAST_LOG_SCHEMA)).collect())
+    assert [(r["agent_id"], r["total_tests"], r["status"]) for r in expected] == [(1, 3, "OK"), (2, 4, "FIXED")]
+    for order in (rows, rows[::-1]):
+        base = tempfile.mkdtemp(prefix="cashcast-variation-")
+        source = os.path.join(base, "forecast_log*.parquet")
+        for n, part in enumerate([order[:4], order[2:7], order[7:]]):   # two rows arrive twice
+            spark.createDataFrame(part, FORECAST_LOG_SCHEMA).coalesce(1).write.parquet(
+                os.path.join(base, f"forecast_log-{n}.parquet"))
+            got = run_forecast_variation(spark, source, os.path.join(base, "state"), 1)
+        assert sorted(got.collect()) == expected
