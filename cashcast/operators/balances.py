@@ -11,6 +11,30 @@ from cashcast.operators.statements import KEYS, distinct_lines
 
 BREAK_FROM = 1   # naira; smaller gaps are rounding
 
+# The same audit in DuckDB SQL, over whole statements.
+BALANCE_AUDIT_SQL = r"""
+WITH texts AS (
+    SELECT *, trim(translate(Debit, ',₦', '')) AS d, trim(translate(Credit, ',₦', '')) AS c,
+           trim(translate(Balance, ',₦', '')) AS b,
+           row_number() OVER (PARTITION BY agent_id, Reference, Debit, Credit ORDER BY row_seq) AS posting
+    FROM (SELECT DISTINCT * FROM statement_lines)
+), amounts AS (
+    SELECT agent_id, file_id, row_seq,
+           CASE WHEN regexp_full_match(b, '-?[0-9]+(\.[0-9]+)?') THEN b::DECIMAL(24, 4) END AS balance,
+           coalesce(CASE WHEN regexp_full_match(c, '-?[0-9]+(\.[0-9]+)?') THEN c::DECIMAL(24, 4) END, 0)
+           - coalesce(CASE WHEN regexp_full_match(d, '-?[0-9]+(\.[0-9]+)?') THEN d::DECIMAL(24, 4) END, 0) AS net
+    FROM texts WHERE posting = 1 OR Reference IS NULL OR upper(Reference) LIKE '%RVSL%'
+), bases AS (
+    SELECT *, balance - sum(net) OVER (PARTITION BY agent_id ORDER BY row_seq) AS base FROM amounts
+), gaps AS (
+    SELECT *, abs(base - lag(base) OVER (PARTITION BY agent_id ORDER BY row_seq)) AS gap FROM bases WHERE base IS NOT NULL
+)
+SELECT agent_id, file_id, count(*) AS checked_lines, count(*) FILTER (gap >= 1) AS breaks,
+       coalesce(sum(gap) FILTER (gap >= 1), 0)::DOUBLE AS unexplained_amount,
+       min(row_seq) FILTER (gap >= 1) AS first_break_row_seq
+FROM gaps WHERE gap IS NOT NULL GROUP BY agent_id, file_id
+"""
+
 
 def without_repeated_postings(lines: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Leave out lines whose Reference, Debit and Credit texts repeat an earlier line's.

@@ -2,11 +2,13 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import duckdb
 import pytest
 
-from cashcast.operators.balances import statement_balance_audit
+from cashcast.operators.balances import BALANCE_AUDIT_SQL, statement_balance_audit
 from cashcast.operators.decisions import reserve_backtest
 from cashcast.schema import STATEMENT_LINES_SCHEMA
+from cashcast.sources.tables import statement_lines, table_path
 
 
 def _money(text):
@@ -65,6 +67,14 @@ def test_balance_audit_matches_a_plain_replay(spark, block_width):
     assert got == _audit_by_hand(rows) and any(v[1] for v in got.values())
 
 
+def test_balance_audit_matches_its_sql(spark, sf_mid):
+    with duckdb.connect() as db:
+        db.sql(f"CREATE VIEW statement_lines AS FROM read_parquet('{table_path(sf_mid, 'statement_lines')}')")
+        expected = db.sql(BALANCE_AUDIT_SQL).fetchall()
+    got = statement_balance_audit(statement_lines(spark, sf_mid)).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+
+
 def test_reserve_backtest_counts_short_and_idle_money(spark):
     days = [(1, dt.date(2024, 1, d), w, t) for d, w, t in [(1, 100.0, 110.0), (2, 110.0, 90.0), (5, 90.0, 100.005)]]
     df = spark.createDataFrame(
