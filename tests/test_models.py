@@ -4,7 +4,7 @@ import random
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cashcast.models import trees
+from cashcast.models import trees, tuning
 from cashcast.models.registry import model_path
 from cashcast.models.retraining import compare_quarterly_retraining
 from cashcast.schema import CANONICAL_COLUMNS, canonical_struct
@@ -54,3 +54,12 @@ def test_quarterly_retraining_uses_only_what_was_known(spark, tmp_path):
     known = daily.where("TransactionDate < '2025-04-01'")
     assert compare_quarterly_retraining(spark, known, "known").first()["retrained_RMSE"] == fifth["retrained_RMSE"]
     spark.conf.unset("spark.cashcast.workspace")
+
+
+def test_tuning_ranks_each_setting_over_all_folds(spark):
+    rows = tuning.tune(spark, _planted(spark, 120), candidates=2, k=2).collect()
+    for family in tuning.SEARCH_SPACE:
+        ranked = sorted((r for r in rows if r["model"] == family), key=lambda r: r["rank"])
+        assert [(r["rank"], r["is_best"], r["folds"]) for r in ranked] == [(1, True, 2), (2, False, 2)]
+        assert ranked[0]["mean_RMSE"] <= ranked[1]["mean_RMSE"]
+        assert len({r["setting"] for r in ranked}) == 2
