@@ -50,9 +50,13 @@ class Encoder:
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [array(self.dtype.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _short(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each piece. Those without white space inside are encoded together, a line break between them."""
-        single = [p for p in pieces if len(p) <= LONGEST and not p.isspace()]
+    def _short(self, pieces: Iterable[str], whole: set[str]) -> dict[str, bytes]:
+        """The ids of each piece. Short words are encoded together, a line break between them.
+
+        Texts in ``whole`` may hold line breaks of their own, or a special token that takes in
+        the white space around it, so each is encoded alone.
+        """
+        single = [p for p in pieces if len(p) <= LONGEST and not p.isspace() and p not in whole]
         ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(single)], add_special_tokens=False)[0].ids, dtype=self.dtype)
         ends = np.append(np.flatnonzero(ids == self.line_break), len(ids)) * ids.itemsize
         joined = ids.tobytes()
@@ -62,13 +66,17 @@ class Encoder:
 
     def _joined(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of some texts, each piece looked up once."""
-        pieces, ends = [], []
+        pieces, ends, whole = [], [], set()
         for text in texts:
-            pieces += PIECES.findall(text) if not any(s in text for s in self.special) else [text]
+            if any(s in text for s in self.special):
+                whole.add(text)
+                pieces.append(text)
+            else:
+                pieces += PIECES.findall(text)
             ends.append(len(pieces))
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]
-        new = self._short(dict.fromkeys(pieces[i] for i in missing))
+        new = self._short(dict.fromkeys(pieces[i] for i in missing), whole)
         for i in missing:
             found[i] = new[pieces[i]]
         self.known.update((p, ids) for p, ids in new.items() if len(p) <= LONGEST)

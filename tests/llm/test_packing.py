@@ -16,6 +16,14 @@ def test_cached_encoding_equals_whole_text_encoding():
     assert [x.tolist() for x in Encoder(vocabulary()).encode(texts)] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_short_texts_with_line_breaks_and_special_tokens_leave_others_alone():
+    texts = ["first words", "a\n<|endoftext|>b", "other words follow", "<|endoftext|>", "\n<|endoftext|>\n", "and the last ones"]
+    whole, encoder = Tokenizer.from_str(vocabulary()), Encoder(vocabulary())
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in encoder.encode(texts)] == expected
+    assert [x.tolist() for x in encoder.encode(texts[::-1])] == expected[::-1]
+
+
 def test_fullest_matches_all_subsets():
     rng = random.Random(4)
     for _ in range(200):
