@@ -1,9 +1,10 @@
 """Quality rules: text statistics, and lines that too many documents of one host share.
 
 A host's menus, notices and footers recur over its pages. A line is boilerplate
-for a host once more than ``max_documents`` different texts there hold it; all
-but the document with the smallest id lose it. A document that mostly consists
-of such lines is depleted and rejected. Equal texts count once, so a page that
+for a host once more than ``max_documents`` different texts there hold it. One
+document keeps it, the one with the smallest id among those that are neither too
+short nor repetitive; all others lose it. A document that mostly consists of such
+lines is depleted and rejected. Equal texts count once, so a page that
 was crawled many times is not mistaken for boilerplate.
 
 Everything is built-in column expressions. Text statistics are computed inside
@@ -70,27 +71,32 @@ def line_hashes(text: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, max_documents: int = 50, doc_id: str = "doc_id", text: str = "text",
                       host: str = "source") -> DataFrame:
-    """For each document that loses lines: its key (id, host, hash of its text), the hashes lost and their share of its characters."""
+    """For each document with boilerplate: its key (id, host, hash of its text), and the hashes and lengths of these lines."""
     rows = docs.select(F.col(doc_id).alias("id"), F.col(host).alias("host"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     lines = (rows.select("id", "host", F.xxhash64("t").alias("text_hash"), F.explode(F.array_distinct(F.transform(
                  F.split("t", "\n"), lambda x: lower_ascii(strip_spaces(x))))).alias("line"))
              .where("line != ''")
              .select("id", "host", "text_hash", F.xxhash64("line").alias("line"), F.length("line").alias("chars")))
-    common = (lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n"), F.min("id").alias("first"))
+    common = (lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n"))
               .where(F.col("n") > max_documents)
-              .select(F.col("host").alias("_host"), F.col("line").alias("_line"), "first",
+              .select(F.col("host").alias("_host"), F.col("line").alias("_line"),
                       F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")))
     salted = lines.withColumn("salt", F.pmod(F.xxhash64("id", "text_hash"), F.lit(SALTS)).cast("int"))
     found = salted.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")) & (F.col("salt") == F.col("_salt")))
-    return (found.where(~F.col("id").eqNullSafe(F.col("first")))
-            .groupBy("id", "host", "text_hash").agg(F.collect_set(F.struct("line", "chars")).alias("lost"))
-            .select("id", "host", "text_hash", F.col("lost.line").alias("lost"),
-                    F.aggregate("lost.chars", F.lit(0).cast("long"), lambda a, b: a + b).alias("lost_chars")))
+    return found.groupBy("id", "host", "text_hash").agg(F.collect_set(F.struct("line", "chars")).alias("shared"))
 
 
-def _with_lost(rows: DataFrame, lost: DataFrame, how: str = "left") -> DataFrame:
-    """``rows`` (_id, _host, _hash and more) with what each loses."""
-    return rows.join(lost, F.col("_id").eqNullSafe(F.col("id")) & F.col("_host").eqNullSafe(F.col("host"))
+def _kept_lines(judged: DataFrame) -> DataFrame:
+    """For each document that keeps boilerplate: its key and the hashes of these lines."""
+    key = F.struct(F.col("_id").isNull().alias("unnamed"), F.col("_id").alias("id"), F.col("_hash").alias("text_hash"))
+    return (judged.where("not base_failed").select(key.alias("key"), F.col("_host").alias("host"), F.explode("shared.line").alias("line"))
+            .groupBy("host", "line").agg(F.min("key").alias("first"))
+            .groupBy(F.col("first.id").alias("id"), "host", F.col("first.text_hash").alias("text_hash")).agg(F.collect_set("line").alias("keeps")))
+
+
+def _with(rows: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+    """``rows`` (_id, _host, _hash and more) with what was ``found`` for each key."""
+    return rows.join(found, F.col("_id").eqNullSafe(F.col("id")) & F.col("_host").eqNullSafe(F.col("host"))
                      & (F.col("_hash") == F.col("text_hash")), how)
 
 
@@ -107,17 +113,20 @@ def _base_failed(min_words: int = 10, max_repeat_percent: int = 20) -> Column:
 def _verdicts(docs: DataFrame, max_documents: int, max_lost: float, doc_id: str, text: str, host: str) -> DataFrame:
     """The verdict on each document by its key, with the lines it loses.
 
-    It is stored, since a filter on a column of :func:`text_statistics` would be moved
-    below it and compute its arrays once for each of their elements.
+    Statistics are stored, since a filter on a column of :func:`text_statistics` would be
+    moved below it and compute its arrays once for each of their elements.
     """
     clean = F.coalesce(F.col(text), F.lit(""))
     rows = text_statistics(docs.select(F.col(doc_id).alias("_id"), F.col(host).alias("_host"), F.xxhash64(clean).alias("_hash"),
                                        _line_chars(clean).alias("_chars"), F.col(text).alias("_t")), "_t")
-    lost = boilerplate_lines(docs, max_documents, doc_id, text, host)
-    share = F.coalesce(F.col("lost_chars") / F.col("_chars"), F.lit(0.0))
-    return saved(_with_lost(rows, lost).select(
-        "_id", "_host", "_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        _base_failed().alias("base_failed"), share.alias("lost_share"), (~_base_failed() & (share <= max_lost)).alias("kept"), "lost"), "verdicts")
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = saved(_with(rows, boilerplate_lines(docs, max_documents, doc_id, text, host)).select(
+        "_id", "_host", "_hash", "_chars", *statistics, _base_failed().alias("base_failed"), "shared"), "statistics")
+    lost = F.when(F.col("keeps").isNull(), F.col("shared")).otherwise(F.filter("shared", lambda x: ~F.array_contains("keeps", x["line"])))
+    share = F.coalesce(F.aggregate("_lost.chars", F.lit(0).cast("long"), lambda a, b: a + b) / F.col("_chars"), F.lit(0.0))
+    return saved(_with(judged, _kept_lines(judged)).withColumn("_lost", lost).select(
+        "_id", "_host", "_hash", *statistics, "base_failed", share.alias("lost_share"), (~F.col("base_failed") & (share <= max_lost)).alias("kept"),
+        F.when(F.size("_lost") > 0, F.col("_lost.line")).alias("lost")), "verdicts")
 
 
 def judge(docs: DataFrame, max_documents: int = 50, max_lost: float = 0.7, doc_id: str = "doc_id",
@@ -143,5 +152,5 @@ def apply_rules(docs: DataFrame, max_documents: int = 50, max_lost: float = 0.7,
     lines = F.arrays_zip(F.split(whole, "\n").alias("line"), line_hashes(whole).alias("hash"))
     left = F.array_join(F.transform(F.filter(lines, lambda x: x["hash"].isNull() | ~F.array_contains("lost", x["hash"])), lambda x: x["line"]), "\n")
     new_text = F.when(F.col("lost").isNull(), whole).otherwise(left)
-    return (_with_lost(rows, kept.dropDuplicates(["id", "host", "text_hash"]), "inner")
+    return (_with(rows, kept.dropDuplicates(["id", "host", "text_hash"]), "inner")
             .select(*(new_text.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns)))
