@@ -114,22 +114,34 @@ def link_fingerprints(values: DataFrame, radius: int = 2) -> DataFrame:
     return filed.where(F.size("members") > 1).select(F.explode(links("members")).alias("x")).select("x.a", "x.b").distinct()
 
 
+def _grouped(marked: DataFrame, key: str, radius: int) -> DataFrame:
+    """``own`` and ``root``: each fingerprint in ``marked`` and the one that stands for its group, with the smallest ``key`` that has it as ``first``."""
+    firsts = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    roots = components(link_fingerprints(firsts, radius))
+    return firsts.join(roots, firsts["fingerprint"] == roots["node"], "left").select(
+        firsts["fingerprint"].alias("own"), F.coalesce("root", "fingerprint").alias("root"), "first")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that links of at most ``radius`` bits reach."""
     marked = saved(fingerprints(docs, shingle, doc_id, text), "fingerprints")
-    firsts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = components(link_fingerprints(firsts, radius))
-    grouped = firsts.join(roots, firsts["fingerprint"] == roots["node"], "left").select(
-        firsts["fingerprint"].alias("own"), F.coalesce("root", "fingerprint").alias("root"), "first")
+    grouped = _grouped(marked, "doc_id", radius)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     of = grouped.select("own", F.col("root").alias("of_root")).join(smallest, F.col("of_root") == F.col("root")).select("own", "component_id")
     return marked.join(of, marked["fingerprint"] == of["own"]).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id are dropped."""
-    groups = saved(near_duplicates(docs, shingle, radius, doc_id, text).select("doc_id", "component_id"), "groups")
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    kept = docs.join(first.distinct(), F.col(doc_id) == F.col("_kept"), "left_semi")
-    unique = first.groupBy("_kept").count().where("count > 1").isEmpty()  # equal ids are rare, and whole texts costly to compare
-    return kept if unique else kept.dropDuplicates([doc_id])
+    """The document with the smallest id of each group of near-duplicates.
+
+    Documents without an id come last in their group, and a hash of the text tells
+    documents of the same id apart, so every group keeps exactly one.
+    """
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+    marked = saved(fingerprints(docs.select(key.alias("key"), F.col(text).alias("text")), shingle, "key", "text").withColumnRenamed("doc_id", "key"), "fingerprints")
+    first = saved(_grouped(marked, "key", radius).groupBy("root").agg(F.min("first").alias("first"))
+                  .select(F.col("first.id").alias("_kept"), F.col("first.text_hash").alias("_kept_hash")), "groups")
+    kept = docs.join(first, F.col(doc_id).eqNullSafe(F.col("_kept")) & (F.xxhash64(text) == F.col("_kept_hash")), "left_semi")
+    copied = marked.groupBy("key").count().where("count > 1").select("key.id", "key.text_hash")
+    unique = copied.join(first, F.col("id").eqNullSafe(F.col("_kept")) & (F.col("text_hash") == F.col("_kept_hash")), "left_semi").isEmpty()
+    return kept if unique else kept.dropDuplicates([doc_id, text])  # equal rows are rare, and whole texts costly to compare

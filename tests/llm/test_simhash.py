@@ -68,5 +68,14 @@ def test_near_duplicates_match_brute_force(spark):
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, None), (None, "a b"), (1, "a b"), (1, "a b"), (2, "a " * 200000)], "doc_id long, text string")
     assert simhash.near_duplicates(df).count() == 5
-    assert {r["doc_id"] for r in simhash.keep_first(df).collect()} <= {1, 2}
+    assert sorted((r["doc_id"] or 0, len(r["text"] or "")) for r in simhash.keep_first(df).collect()) == [(0, 0), (1, 3), (2, 400000)]
     assert simhash.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(6)
+    one, two, three, four = (" ".join(f"w{rng.randrange(3000)}" for _ in range(150)) for _ in range(4))
+    rows = [(None, one), (None, one.upper()), (None, two), (5, three), (5, four), (7, three), (None, four), (5, four)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].lower()) for r in simhash.keep_first(df).collect()]
+    assert len(kept) == 4 and set(kept) == {(None, one), (None, two), (5, three), (5, four)}
