@@ -10,7 +10,9 @@ pieces of texts in all languages side by side. Texts are cut into pieces of
 ``PIECE`` characters for this, which costs each language the same extra phrase.
 
 The automata are built from a sample: about ``SAMPLE`` labelled documents of each
-language, ``SAMPLE_CHARS`` characters of each. Only letters count, without case.
+language, ``SAMPLE_CHARS`` characters of each. These are passages spread evenly from its
+start to its end, since pages of one source often open alike, even in another language.
+Only letters count, without case.
 
 Odd input: a null text or one without a letter is ``und`` with score 0; letters that
 no language has seen are phrases of their own; without any labelled text all are
@@ -28,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE, SAMPLE_CHARS = 150, 250
+SAMPLE, SAMPLE_CHARS, PASSAGES = 150, 250, 5
 PIECE = 256
 #: Pieces that are parsed side by side.
 TOGETHER = 4096
@@ -120,6 +122,13 @@ class Parser:
         return total
 
 
+def _passages(text: Column) -> Column:
+    """A short text whole, else ``PASSAGES`` parts of equal length from all over it."""
+    length = SAMPLE_CHARS // PASSAGES
+    starts = [F.floor((F.length(text) - length) * i / (PASSAGES - 1)).cast("int") + 1 for i in range(PASSAGES)]
+    return F.when(F.length(text) <= SAMPLE_CHARS, F.array(text)).otherwise(F.array(*(F.substring(text, s, F.lit(length)) for s in starts)))
+
+
 def labelled_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> dict[str, str]:
     """Some text of each language, taken from documents picked by a hash of their ids."""
     given = labelled.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
@@ -129,8 +138,8 @@ def labelled_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     limit = reduce(lambda c, x: c.when(F.col("lang") == x[0], int(min(1.0, SAMPLE / x[1]) * (1 << 40))), sizes.items(), F.when(F.lit(False), 0))
     picked = given.where(F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 40)) < limit)
     samples = dict.fromkeys(sizes, "")
-    for r in picked.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect():
-        samples[r["lang"]] += plain(r["text"])
+    for r in picked.select("lang", _passages(F.col("text")).alias("passages")).collect():
+        samples[r["lang"]] += "".join(map(plain, r["passages"]))
     return {k: v for k, v in samples.items() if v}
 
 

@@ -38,3 +38,14 @@ def test_held_out_texts_and_odd_rows(spark):
     assert [got[i]["lang_pred"] for i in (None, 901, 902, 904)] == ["und", "und", "und", "x"] and got[903]["lang_pred"] in parts
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert df.select(language.predict(F.col("text"), {})["lang_pred"]).distinct().collect() == [("und",)]
+
+
+def test_a_long_opening_in_another_language_does_not_hide_a_language(spark):
+    rng = random.Random(3)
+    parts = {"x": ["ka", "to", "mi"], "y": ["ke", "ta", "mu"]}
+    text = lambda k, n: " ".join("".join(rng.choice(parts[k]) for _ in range(3)) for _ in range(n))
+    opening = text("x", 60)
+    rows = [(i, text("x", 150), "x") for i in range(100)] + [(i, f"{opening} {text('y', 150)}", "y") for i in range(100, 200)]
+    samples = language.labelled_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(k, text(k, 40)) for k in "xy" * 20], "lang string, text string")
+    assert new.where(language.predict(F.col("text"), samples)["lang_pred"] != F.col("lang")).count() == 0
