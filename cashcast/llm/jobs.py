@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.llm import decontaminate, language, lines, packing, pii, quality, sharding, simhash, token_store, toxicity
+from cashcast.llm import decontaminate, filter_audit, language, line_quality, lines, packing, pii, quality, sharding, simhash, token_store, toxicity
 from cashcast.llm.tables import documents, saved
 from cashcast.session import ensure_checkpoint_dir
 
@@ -87,3 +87,20 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality.judge(documents(spark, data_dir))
+
+
+def score_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document's lines are, learned from four fifths of the labels."""
+    docs = documents(spark, data_dir)
+    field = line_quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(_fold(5) != 0))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), line_quality.score(F.col("text"), field).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, alone and in every order, with the good and toxic documents lost."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    marks = labels.groupBy(F.col("doc_id").alias("_id")).agg(*(F.coalesce(F.max(c) == 1, F.lit(False)).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))))
+    flags = filter_audit.failures(documents(spark, data_dir)).join(marks, F.col("doc_id") == F.col("_id"), "left")
+    report = filter_audit.audit(flags, [*filter_audit.TEXT_FILTERS, filter_audit.COPY_FILTER], ["good", "toxic"])
+    return report.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
