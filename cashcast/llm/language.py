@@ -39,7 +39,8 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 def plain(text: str | None) -> str:
     """The words of a text in lower case, each with a space after it."""
-    words = LETTERS.findall((text or "").lower())
+    # The pattern also takes signs such as ½, which are no letters.
+    words = [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
     return " ".join(words) + " " if words else ""
 
 

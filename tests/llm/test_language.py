@@ -30,7 +30,7 @@ def test_held_out_texts_and_odd_rows(spark):
     parts = {"x": ["ka", "to", "mi"], "y": ["ke", "ta", "mu"], "z": ["él", "to", "ça"]}
     text = lambda k: " ".join("".join(rng.choice(parts[k]) for _ in range(3)) for _ in range(rng.randrange(3, 300)))
     rows = [(i, text(k), k) for i, k in enumerate(rng.choices("xyz", [8, 1, 1], k=300))]
-    odd = [(None, None, None), (901, "", "x"), (902, "12 $ _", "y"), (903, "ПРИВЕТ", None), (904, "KATOMI " * 50000, "x")]
+    odd = [(None, None, None), (901, "", "x"), (902, "12 $ _ ½ ² ①", "y"), (903, "ПРИВЕТ", None), (904, "KATOMI " * 50000, "x")]
     df = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string").withColumn("score", F.lit("s"))
     samples = language.labelled_samples(df.where("doc_id % 2 = 0"))
     got = {r["doc_id"]: r for r in df.select("doc_id", "lang", language.predict(F.col("text"), samples).alias("p")).select("doc_id", "lang", "p.*").collect()}
