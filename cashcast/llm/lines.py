@@ -150,18 +150,33 @@ def _maybe_repeated(index: LineIndex, references: DataFrame) -> DataFrame:
     return references.where(maybe(F.xxhash64("key")))
 
 
-def drop_repeated_lines(index: LineIndex, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs``, which the index must hold, without their repeated lines, and with ``n_lines`` and ``n_dropped``."""
+def _without_repeated(index: LineIndex, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """For each row of ``docs``: the row itself, its lines, those that stay and its new text."""
     repeated = index.counts.where(F.col("n") >= index.min_documents).select(
         F.col("key").alias("_key"), "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
     held = _maybe_repeated(index, index.references).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
     lost = (held.join(repeated, (F.col("key") == F.col("_key")) & (F.col("salt") == F.col("_salt")))
             .where("doc_id != keeper").groupBy(F.col("doc_id").alias("_lost_by")).agg(F.collect_set("key").alias("_lost")))
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
+    whole = F.col("_row")[text]
+    lines = F.split(F.coalesce(whole, F.lit("")), "\n")
     long_key = lambda x: F.when(F.length(_key(x)) >= index.min_chars, F.unhex(F.md5(_key(x))))
     stay = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_lost", long_key(x)), F.lit(False)))
-    joined = docs.join(lost, F.col(doc_id) == F.col("_lost_by"), "left")
-    kept = joined.withColumn("_stay", F.when(F.col("_lost").isNull(), lines).otherwise(stay))
-    new_text = F.when(F.col("_lost").isNull(), F.col(text)).otherwise(F.array_join("_stay", "\n"))
-    return kept.select(*(new_text.alias(c) if c == text else F.col(c) for c in docs.columns), F.size(lines).cast("long").alias("n_lines"),
-                       (F.size(lines) - F.size("_stay")).cast("long").alias("n_dropped"))
+    joined = docs.select(F.struct(*docs.columns).alias("_row")).join(lost, F.col("_row")[doc_id] == F.col("_lost_by"), "left")
+    kept = joined.select("_row", "_lost", lines.alias("_lines"), F.when(F.col("_lost").isNull(), lines).otherwise(stay).alias("_stay"))
+    return kept.withColumn("_text", F.when(F.col("_lost").isNull(), whole).otherwise(F.array_join("_stay", "\n")))
+
+
+def drop_repeated_lines(index: LineIndex, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs``, which the index must hold, without their repeated lines, and with ``n_lines`` and ``n_dropped``.
+
+    Columns of ``docs`` with these two names are left out.
+    """
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return _without_repeated(index, docs, doc_id, text).select(
+        *((F.col("_text") if c == text else F.col("_row")[c]).alias(c) for c in names), F.size("_lines").cast("long").alias("n_lines"),
+        (F.size("_lines") - F.size("_stay")).cast("long").alias("n_dropped"))
+
+
+def apply_index(index: LineIndex, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs``, which the index must hold, without their repeated lines and with no other change."""
+    return _without_repeated(index, docs, doc_id, text).select(*((F.col("_text") if c == text else F.col("_row")[c]).alias(c) for c in docs.columns))

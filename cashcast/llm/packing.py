@@ -130,5 +130,13 @@ def pack(pieces: DataFrame, capacity: int = 1024, keys: tuple[str, ...] = ("doc_
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None) -> DataFrame:
-    """Tokenise and pack ``docs``: every piece with its ids and its place in a sequence."""
-    return pack(saved(token_pieces(docs, capacity, end_id, tokenizer), "pieces"), capacity)
+    """Tokenise and pack ``docs``: every piece with its ids and its place in a sequence.
+
+    A full piece is a sequence by itself, with a negative number. Others are ranked and
+    placed without their ids, which join them at the end.
+    """
+    pieces = saved(token_pieces(docs, capacity, end_id, tokenizer).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    full, rest = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    placed = pack(rest.select("_piece", "length"), capacity, keys=("_piece",)).select("_piece", "sequence_id", "offset")
+    alone = full.withColumns({"sequence_id": -1 - F.col("_piece"), "offset": F.lit(0).cast("long")})
+    return alone.unionByName(rest.join(placed, "_piece")).drop("_piece")
