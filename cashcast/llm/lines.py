@@ -10,8 +10,7 @@ largest id. The index has
 
 Documents can be added and deleted; both change the counts of the keys concerned
 and the filters of their shards alone. When lines are dropped, the filters first
-sort out lines that are surely unique, as long as they fit the stated size; what
-is left is held against the exact counts.
+sort out lines that are surely unique; what is left is held against the exact counts.
 
 Odd input: a null text is one empty line; rows without an id neither count nor
 lose lines; equal rows count once; an empty table gives an empty result.
@@ -20,6 +19,7 @@ lose lines; equal rows count once; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -31,8 +31,6 @@ from cashcast.llm import cuckoo
 from cashcast.llm.tables import lower_ascii, saved, strip_spaces
 
 SHARD_KEYS = 50_000
-#: Filters are sent to all executors up to this size; beyond it all long lines go to the exact join.
-FILTER_BYTES = 32 << 20
 #: Parts over which the documents holding one very common line are spread.
 SALTS = 16
 
@@ -130,32 +128,44 @@ def delete_documents(index: LineIndex, ids: DataFrame, doc_id: str = "doc_id") -
 
 
 def _maybe_repeated(index: LineIndex, references: DataFrame) -> DataFrame:
-    """``references`` without those whose key surely isn't repeated."""
-    size = index.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-    if size > FILTER_BYTES:
-        return references
-    tables = {r["shard"]: r["filter"] for r in index.filters.collect()}
-    shards = index.shards
-
-    @F.pandas_udf("boolean")
-    def maybe(hashes: pd.Series) -> pd.Series:
-        values, found = hashes.to_numpy("int64"), np.zeros(len(hashes), dtype=bool)
-        of = values % shards
-        for shard in np.unique(of).tolist():
-            if shard in tables:
-                table = np.frombuffer(tables[shard], dtype=np.uint16).reshape(-1, cuckoo.SLOTS)
-                found[of == shard] = cuckoo.contains(table, values[of == shard].view("uint64"))
-        return pd.Series(found)
-
-    return references.where(maybe(F.xxhash64("key")))
+    """``references``, with a ``salt``, without those whose key surely isn't repeated.
+
+    References are dealt by shard and salt, and each filter comes to every such group
+    ahead of its references. So a task holds one filter at a time and lets the references
+    stream past it, however many there are of either. A shard has at least ``SHARD_KEYS`` / 2
+    repeated keys, so that filters are few next to references.
+    """
+    kind = references.schema["doc_id"].dataType.simpleString()
+    own_hash = F.xxhash64("key")
+    hashed = references.select("key", "doc_id", own_hash.alias("hash"), F.pmod(own_hash, F.lit(index.shards)).alias("shard"),
+                               F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    tables = index.filters.select(F.lit(None).cast("binary").alias("key"), F.lit(None).cast(kind).alias("doc_id"), F.lit(0).cast("long").alias("hash"), "shard",
+                                  F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), "filter")
+    dealt = (hashed.withColumn("filter", F.lit(None).cast("binary")).unionByName(tables)
+             .repartition("shard", "salt").sortWithinPartitions("shard", "salt", F.col("filter").isNull()))
+
+    def test(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, table = None, None
+        for frame in frames:
+            shards, filters, found = frame["shard"].to_numpy(), frame["filter"], np.zeros(len(frame), dtype=bool)
+            given = np.flatnonzero(filters.notna())
+            for start, end in zip([0, *given.tolist()], [*given.tolist(), len(frame)]):
+                if start in given:
+                    shard, table = shards[start], np.frombuffer(filters.iloc[start], dtype=np.uint16).reshape(-1, cuckoo.SLOTS)
+                    start += 1
+                own = np.arange(start, end)[shards[start:end] == shard]  # shards without repeated keys have no filter
+                if len(own):
+                    found[own] = cuckoo.contains(table, frame["hash"].to_numpy("int64")[own].view("uint64"))
+            yield frame.loc[found, ["key", "doc_id", "salt"]]
+
+    return dealt.mapInPandas(test, f"key binary, doc_id {kind}, salt int")
 
 
 def _without_repeated(index: LineIndex, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """For each row of ``docs``: the row itself, its lines, those that stay and its new text."""
     repeated = index.counts.where(F.col("n") >= index.min_documents).select(
         F.col("key").alias("_key"), "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    held = _maybe_repeated(index, index.references).withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    lost = (held.join(repeated, (F.col("key") == F.col("_key")) & (F.col("salt") == F.col("_salt")))
+    lost = (_maybe_repeated(index, index.references).join(repeated, (F.col("key") == F.col("_key")) & (F.col("salt") == F.col("_salt")))
             .where("doc_id != keeper").groupBy(F.col("doc_id").alias("_lost_by")).agg(F.collect_set("key").alias("_lost")))
     whole = F.col("_row")[text]
     lines = F.split(F.coalesce(whole, F.lit("")), "\n")

@@ -52,11 +52,18 @@ def test_lines_follow_additions_and_deletions(spark, monkeypatch):
     assert _dropped(again, frame(rows)) == _plain(rows)
 
 
-def test_filters_beyond_the_size_limit_are_not_needed(spark, monkeypatch):
-    monkeypatch.setattr(lines, "FILTER_BYTES", 0)
-    rows = _rows(random.Random(7), range(20))
-    df = spark.createDataFrame(rows, SCHEMA)
-    assert _dropped(lines.build_index(df), df) == _plain(rows)
+def test_filters_stay_with_their_references_over_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SHARD_KEYS", 2)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = _rows(random.Random(7), range(60)) + [(i, f"a long line that only document {i} holds") for i in range(60, 90)]
+        df = spark.createDataFrame(rows, SCHEMA)
+        index = lines.build_index(df)
+        assert _dropped(index, df) == _plain(rows)
+        assert lines._maybe_repeated(index, index.references).count() < index.references.count()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
 def test_odd_rows(spark):
