@@ -12,10 +12,12 @@ import os
 from pyspark.sql import SparkSession
 
 from cashcast.session import workspace
+from cashcast.sources.storage import exists
 
 
 def registry_dir(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    whole = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(whole.encode()).hexdigest()[:12]
     return workspace(spark, "registry", tag)
 
 
@@ -31,17 +33,10 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(registry_dir(spark, data_dir), "tables", name)
 
 
-def exists(path: str) -> bool:
-    local = path.replace("file:", "")
-    if "://" in local:
-        return True
-    return os.path.exists(local)
-
-
 def load_model(spark: SparkSession, data_dir: str, name: str):
     """The saved model called ``name``, or None when it was never saved."""
     from pyspark.ml import PipelineModel
     path = model_path(spark, data_dir, name)
-    if not exists(path):
+    if not exists(spark, path):
         return None
     return PipelineModel.load(path)

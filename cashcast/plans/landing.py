@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashcast.operators.daily import daily_features
+from cashcast.operators.decisions import liquidity_plan
 from cashcast.operators.joins import maybe_broadcast
-from cashcast.sources import landing, tables, workbooks
+from cashcast.session import fresh_workspace
+from cashcast.sources import landing, statement_csv, tables, workbooks
 from cashcast.sources.sinks import write_table
 
 
+def upload_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns and cells agents have to mend before their uploaded daily tables can be accepted."""
+    return landing.upload_errors(tables.statement_files(spark, data_dir), tables.upload_rows(spark, data_dir))
+
+
 def detect_file_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind of every landed file from its header."""
     return landing.detect_file_kinds(tables.statement_files(spark, data_dir))
@@ -71,3 +78,28 @@ def read_statement_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spreadsheet statements that cannot be read, with the reason."""
     return workbooks.unreadable_workbooks(tables.statement_workbooks(spark, data_dir))
+
+
+def csv_statements_to_daily_features(spark: SparkSession, folder: str, agents: DataFrame | None = None) -> DataFrame:
+    """The daily table of every agent from a folder of CSV statements."""
+    return daily_features(statement_csv.in_statement_order(statement_csv.read_statement_csv(spark, folder)), agents)
+
+
+def answer_mailed_statements(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """A cash plan for the next day from each spreadsheet statement alone, or why there is none.
+
+    With ``csv_dir``, each statement's daily table is exported there as headered CSV, in a folder of its own.
+    """
+    books = tables.statement_workbooks(spark, data_dir)
+    base = fresh_workspace(spark, "mailed_statements")
+    parsed = write_table(workbooks.parsed_workbooks(books), os.path.join(base, "lines"))
+    lines = parsed.where(F.col("problem").isNull()).drop("problem")
+    daily = write_table(daily_features(lines, tables.agents(spark, data_dir), keys=["workbook_id"]), os.path.join(base, "daily"))
+    if csv_dir:
+        daily.withColumn("statement", F.col("workbook_id")).write.mode("overwrite").option("header", True).partitionBy("statement").csv(csv_dir)
+    days = daily.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("days"))
+    plan = liquidity_plan(daily, keys=["workbook_id"]).select("workbook_id", "plan_date", "predicted_withdrawal", "recommended_reserve", "risk_level")
+    unreadable = parsed.where(F.col("problem").isNotNull()).select("workbook_id", F.lit(True).alias("_unreadable"))
+    status = F.when(F.col("_unreadable"), "unreadable").when(F.col("days").isNull(), "no_days").otherwise("ok")
+    return (books.select("workbook_id", "agent_id").join(unreadable, "workbook_id", "left").join(days, "workbook_id", "left").join(plan, "workbook_id", "left")
+            .select("workbook_id", "agent_id", status.alias("status"), F.coalesce("days", F.lit(0)).alias("days"), "plan_date", "predicted_withdrawal", "recommended_reserve", "risk_level"))

@@ -8,8 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.models import retraining, scoring, trees, tuning
-from cashcast.models.registry import load_model, report_path
+from cashcast.models import explanations, retraining, scoring, trees, tuning
+from cashcast.models.registry import load_model, report_path, table_path
 from cashcast.operators.evaluation import binary_metrics, regression_metrics
 from cashcast.plans.statements import daily_table
 from cashcast.sources.sinks import read_csv, write_csv, write_table
@@ -129,3 +129,14 @@ def tune_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error per quarter of a retrained, a never-retrained and a baseline withdrawal forecast."""
     return retraining.compare_quarterly_retraining(spark, daily_table(spark, data_dir), data_dir)
+
+
+def explain_withdrawal_forecasts(spark: SparkSession, data_dir: str, model_name: str = "xgb_withdrawal", train_missing: bool = True) -> DataFrame:
+    """What each feature adds to every withdrawal forecast of a saved tree model; its mean effect is written as a report."""
+    daily = write_table(daily_table(spark, data_dir), table_path(spark, data_dir, "daily_to_explain"))
+    if train_missing:
+        trees.ensure_models(spark, daily, data_dir, [model_name])
+    explained = explanations.explain(daily, load_model(spark, data_dir, model_name))
+    explained = write_table(explained, table_path(spark, data_dir, f"{model_name}_explained"))
+    write_csv(explanations.mean_contributions(explained), report_path(spark, data_dir, f"{model_name}_contributions"))
+    return explained

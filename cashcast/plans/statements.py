@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashcast.operators import balances
 from cashcast.operators import daily as daily_ops
+from cashcast.operators import intraday
 from cashcast.operators import statements as st
 from cashcast.sources import tables
 from cashcast.sources.sinks import write_csv, write_table
@@ -59,3 +60,8 @@ def amount_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per statement file: stated balances that its lines do not explain."""
     return balances.statement_balance_audit(tables.statement_lines(spark, data_dir))
+
+
+def intraday_liquidity_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cash and float that each agent needed at the start of each day."""
+    return intraday.intraday_liquidity_need(tables.statement_lines(spark, data_dir), tables.agents(spark, data_dir))

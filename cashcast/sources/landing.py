@@ -86,6 +86,44 @@ def _parse_date(text: Column, fmt: Column) -> Column:
     return out
 
 
+def _described_uploads(files: DataFrame) -> DataFrame:
+    """Uploaded daily tables with their repaired header, absent columns and the position of each canonical column."""
+    uploads = (files.select("file_id", "agent_id", "header", file_kind(F.col("header")).alias("kind"))
+               .where(F.col("kind").isin(FEATURE_ENGINEERED, PARTIALLY_ENGINEERED)).withColumn("eff", repaired_header(F.col("header"))))
+    pos = {c: F.array_position(F.col("eff"), c) for c in CANONICAL_COLUMNS}
+    has = {c: pos[c] > 0 for c in CANONICAL_COLUMNS}
+    rebuild_net = ~has["Net_Flow"] & has["Total_Debit"] & has["Total_Credit"]
+    missing = F.filter(_names(CANONICAL_COLUMNS), lambda x: ~F.array_contains(F.col("eff"), x))
+    missing = F.when(rebuild_net, F.array_remove(missing, "Net_Flow")).otherwise(missing)
+    return uploads.select("file_id", "agent_id", "kind", "header", "eff", rebuild_net.alias("rebuild_net"),
+                          missing.alias("missing"), *[pos[c].alias(f"p_{i}") for i, c in enumerate(CANONICAL_COLUMNS)])
+
+
+def upload_errors(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every column and cell that keeps an uploaded daily table from being accepted.
+
+    Dates are held against the format that fits most of a file's dates, so that one
+    slip is one fault.
+    """
+    uploads = _described_uploads(files)
+    absent = uploads.select("file_id", "agent_id", F.lit(0).cast("bigint").alias("row_no"), F.explode("missing").alias("column_name"),
+                            F.lit("missing_column").alias("fault"), F.lit(None).cast("string").alias("cell"))
+    joined = rows.dropDuplicates(["file_id", "row_no"]).join(maybe_broadcast(uploads), "file_id")
+    cells = {c: _cell(F.col(f"p_{i}")) for i, c in enumerate(CANONICAL_COLUMNS)}
+    fits = [F.count_if(F.try_to_date(cells[DATE], f).isNotNull()) for f in DATE_FORMATS]
+    formats = joined.groupBy("file_id").agg(F.array(*fits).alias("_fits")).select(
+        "file_id", F.get(_names(DATE_FORMATS), F.array_position("_fits", F.array_max("_fits")).cast("int") - 1).alias("_format"))
+
+    def fault(c: str) -> Column:
+        wrong = _parse_date(cells[c], F.col("_format")).isNull() if c == DATE else ~F.trim(cells[c]).rlike(NUMBER)
+        return F.when(cells[c].isNotNull() & wrong, F.struct(
+            F.lit(c).alias("column_name"), F.lit("not_a_date" if c == DATE else "not_a_number").alias("fault"), cells[c].alias("cell")))
+
+    faults = F.filter(F.array(*map(fault, CANONICAL_COLUMNS)), lambda x: x.isNotNull())
+    wrong = joined.join(maybe_broadcast(formats), "file_id").select("file_id", "agent_id", "row_no", F.inline(faults))
+    return absent.unionByName(wrong)
+
+
 def conform_uploads(files: DataFrame, rows: DataFrame):
     """Repair and conform uploaded daily tables.
 
@@ -94,15 +132,7 @@ def conform_uploads(files: DataFrame, rows: DataFrame):
     log row per rename, date format and Net_Flow rebuild.
     """
     kinds = files.select("file_id", "agent_id", "header", file_kind(F.col("header")).alias("kind"))
-    uploads = kinds.where(F.col("kind").isin(FEATURE_ENGINEERED, PARTIALLY_ENGINEERED))
-    uploads = uploads.withColumn("eff", repaired_header(F.col("header")))
-    pos = {c: F.array_position(F.col("eff"), c) for c in CANONICAL_COLUMNS}
-    has = {c: pos[c] > 0 for c in CANONICAL_COLUMNS}
-    rebuild_net = ~has["Net_Flow"] & has["Total_Debit"] & has["Total_Credit"]
-    missing = F.filter(_names(CANONICAL_COLUMNS), lambda x: ~F.array_contains(F.col("eff"), x))
-    missing = F.when(rebuild_net, F.array_remove(missing, "Net_Flow")).otherwise(missing)
-    uploads = uploads.select("file_id", "agent_id", "kind", "header", "eff", rebuild_net.alias("rebuild_net"),
-                             missing.alias("missing"), *[pos[c].alias(f"p_{i}") for i, c in enumerate(CANONICAL_COLUMNS)])
+    uploads = _described_uploads(files)
 
     distinct_rows = rows.dropDuplicates(["file_id", "row_no"])
     joined = distinct_rows.join(maybe_broadcast(uploads), "file_id")

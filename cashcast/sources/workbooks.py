@@ -140,7 +140,8 @@ def _parse(batches):
             yield pd.DataFrame(lines, columns=names).astype({"row_seq": "Int64"})
 
 
-def _parsed(workbooks: DataFrame) -> DataFrame:
+def parsed_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The statement lines of readable workbooks, and one row with its ``problem`` for each other one."""
     return workbooks.select(*WORKBOOK_COLUMNS, "content").mapInPandas(_parse, PARSED_SCHEMA)
 
 
@@ -150,12 +151,12 @@ def read_statement_workbooks(workbooks: DataFrame) -> DataFrame:
     ``row_seq`` is the row number in the sheet, so statement order is sheet order.
     Files that cannot be read give no lines; :func:`unreadable_workbooks` lists them.
     """
-    return _parsed(workbooks).where(F.col("problem").isNull()).drop("problem")
+    return parsed_workbooks(workbooks).where(F.col("problem").isNull()).drop("problem")
 
 
 def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
     """Workbooks that hold no readable statement, with the reason, to ask their senders again."""
-    return _parsed(workbooks).where(F.col("problem").isNotNull()).select(*WORKBOOK_COLUMNS, "problem")
+    return parsed_workbooks(workbooks).where(F.col("problem").isNotNull()).select(*WORKBOOK_COLUMNS, "problem")
 
 
 def workbooks_in_folder(spark: SparkSession, folder: str) -> DataFrame:

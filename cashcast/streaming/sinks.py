@@ -12,25 +12,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashcast.sources import storage
 
-def _versions(path: str) -> list[int]:
-    local = path.replace("file:", "")
-    if not os.path.isdir(local):
-        return []
-    out = []
-    for name in os.listdir(local):
-        if name.startswith("v=") and os.path.exists(os.path.join(local, name, "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(name[2:]) for name in storage.names(spark, path)
+                  if name.startswith("v=") and storage.is_written(spark, storage.join(path, name)))
 
-def latest_version(path: str) -> str | None:
-    v = _versions(path)
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    v = _versions(spark, path)
     return os.path.join(path, f"v={v[-1]}") if v else None
 
 
 def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
-    v = latest_version(path)
+    v = latest_version(spark, path)
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(v)
@@ -39,7 +35,7 @@ def read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
     """Merge one micro-batch of updated rows into the versioned table at ``path``."""
     spark = batch.sparkSession
-    previous = [v for v in _versions(path) if v < batch_id]
+    previous = [v for v in _versions(spark, path) if v < batch_id]
     merged = batch
     if previous:
         old = spark.read.schema(batch.schema).parquet(os.path.join(path, f"v={previous[-1]}"))
