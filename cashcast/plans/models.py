@@ -8,15 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.models import explanations, retraining, scoring, trees, tuning
+from cashcast.models import explanations, retraining, scoring, selection, trees, tuning
 from cashcast.models.registry import load_model, report_path, table_path
 from cashcast.operators.evaluation import binary_metrics, regression_metrics
-from cashcast.plans.statements import daily_table
+from cashcast.plans.statements import stored_daily_table
 from cashcast.sources.sinks import read_csv, write_csv, write_table
 
 
 def _train(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
-    daily = daily_table(spark, data_dir)
+    daily = stored_daily_table(spark, data_dir)
     reports = [trees.train_and_report(spark, daily, data_dir, n) for n in names]
     return reduce(lambda a, b: a.unionByName(b), reports)
 
@@ -53,7 +53,7 @@ def deposit_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each feature in every tree model (training any never saved)."""
-    trees.ensure_models(spark, daily_table(spark, data_dir), data_dir, list(trees.SPECS))
+    trees.ensure_models(spark, stored_daily_table(spark, data_dir), data_dir, list(trees.SPECS))
     return trees.feature_importance(spark, data_dir)
 
 
@@ -64,7 +64,7 @@ EVALUATION_COLUMNS = ["task", "model", "n_test", "MAE", "RMSE", "R2", "MAPE",
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every saved tree model, score its test split, and write one comparison
     CSV per task (read back for display). Models never saved give no row."""
-    daily = daily_table(spark, data_dir)
+    daily = stored_daily_table(spark, data_dir)
     parts = []
     for name, spec in trees.SPECS.items():
         model = load_model(spark, data_dir, name)
@@ -100,7 +100,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_withdrawals(spark: SparkSession, data_dir: str, model_name: str = "rf_withdrawal") -> DataFrame:
     """Every daily row scored with a saved withdrawal model (trained first if never saved)."""
-    daily = daily_table(spark, data_dir)
+    daily = stored_daily_table(spark, data_dir)
     trees.ensure_models(spark, daily, data_dir, [model_name])
     return scoring.score_withdrawals(daily, load_model(spark, data_dir, model_name))
 
@@ -114,7 +114,7 @@ def liquidity_plan_with_models(spark: SparkSession, data_dir: str, train_missing
     ``train_missing`` fits any of the three plan models that was never saved;
     with it off, missing models fall back to the baselines.
     """
-    daily = daily_table(spark, data_dir)
+    daily = stored_daily_table(spark, data_dir)
     if train_missing:
         trees.ensure_models(spark, daily, data_dir, PLAN_MODELS)
     models = [load_model(spark, data_dir, n) for n in PLAN_MODELS]
@@ -123,20 +123,29 @@ def liquidity_plan_with_models(spark: SparkSession, data_dir: str, train_missing
 
 def tune_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search over forest and boosted-tree settings on five expanding date folds."""
-    return tuning.tune(spark, daily_table(spark, data_dir))
+    return tuning.tune(spark, stored_daily_table(spark, data_dir))
 
 
 def quarterly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error per quarter of a retrained, a never-retrained and a baseline withdrawal forecast."""
-    return retraining.compare_quarterly_retraining(spark, daily_table(spark, data_dir), data_dir)
+    return retraining.compare_quarterly_retraining(spark, stored_daily_table(spark, data_dir), data_dir)
 
 
 def explain_withdrawal_forecasts(spark: SparkSession, data_dir: str, model_name: str = "xgb_withdrawal", train_missing: bool = True) -> DataFrame:
     """What each feature adds to every withdrawal forecast of a saved tree model; its mean effect is written as a report."""
-    daily = write_table(daily_table(spark, data_dir), table_path(spark, data_dir, "daily_to_explain"))
+    daily = stored_daily_table(spark, data_dir)
     if train_missing:
         trees.ensure_models(spark, daily, data_dir, [model_name])
     explained = explanations.explain(daily, load_model(spark, data_dir, model_name))
     explained = write_table(explained, table_path(spark, data_dir, f"{model_name}_explained"))
     write_csv(explanations.mean_contributions(explained), report_path(spark, data_dir, f"{model_name}_contributions"))
     return explained
+
+
+def best_model_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best forecast model of every agent; the choices are saved with the models for later forecasts."""
+    names = ["rf_withdrawal", "xgb_withdrawal", "lgbm_withdrawal"]
+    daily = stored_daily_table(spark, data_dir)
+    trees.ensure_models(spark, daily, data_dir, names)
+    chosen = selection.best_model_per_agent(daily, {n: load_model(spark, data_dir, n) for n in names})
+    return write_table(chosen, table_path(spark, data_dir, "best_model_per_agent"))

@@ -8,7 +8,9 @@ from cashcast.operators import balances
 from cashcast.operators import daily as daily_ops
 from cashcast.operators import intraday
 from cashcast.operators import statements as st
+from cashcast.session import fresh_workspace
 from cashcast.sources import tables
+from cashcast.sources.feature_tables import read_feature_table
 from cashcast.sources.sinks import write_csv, write_table
 
 
@@ -17,6 +19,13 @@ def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_ops.daily_features(tables.statement_lines(spark, data_dir), tables.agents(spark, data_dir))
 
 
+def stored_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table written once and loaded by column name, for jobs that read it many times."""
+    path = fresh_workspace(spark, "daily")
+    write_table(daily_table(spark, data_dir), path)
+    return read_feature_table(spark, path)
+
+
 def statement_to_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw statement lines to one row per agent and active day with next-day targets."""
     return daily_table(spark, data_dir)

@@ -47,11 +47,11 @@ def add_batch(batch: DataFrame, batch_id: int, base_dir: str, days: int = DAYS)
               else spark.createDataFrame([], RECENT_SCHEMA))
     new = postings(batch).dropDuplicates(LINE).join(before.select(LINE), LINE, "left_anti").withColumn("final", F.lit(False))
     lines = before.unionByName(new)
-    newest = lines.agg(F.max("loaded_at")).first()[0]
-    now_final = F.col("loaded_at") < F.lit(newest)
+    newest = F.lit(lines.agg(F.max("loaded_at")).first()[0]).cast("timestamp")
+    now_final = F.col("loaded_at") < newest
     columns = [c.split()[0] for c in WARNING_SCHEMA.split(", ")]
     repeated_postings(lines, days).where(~F.col("final") & now_final).select(columns).write.mode("overwrite").parquet(storage.join(base_dir, "warnings", f"batch={batch_id}"))
-    kept = lines.where(F.col("loaded_at") >= F.lit(newest) - F.expr(f"interval {days} days")).withColumn("final", now_final)
+    kept = lines.where(F.col("loaded_at") >= newest - F.expr(f"interval {days} days")).withColumn("final", now_final)
     kept.write.mode("overwrite").parquet(storage.join(base_dir, "recent", f"v={batch_id}"))
 
 
