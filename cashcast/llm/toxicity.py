@@ -9,7 +9,8 @@ then flags every neutral mention. So each labelled text that names a group also
 stands with the name of another group of the same kind in its place, and the fit pays
 for each difference between the two scores.
 
-The fit uses a sample: about ``SAMPLE`` toxic and as many other labelled documents.
+The fit uses a sample: about ``SAMPLE`` toxic and as many other labelled documents, and
+the ``FEATURES`` features that tell them apart best, besides the names of groups.
 
 Odd input: a null or blank text gets the score of a text without any feature; unlabelled
 rows are ignored; with labels of one kind alone all texts get that kind's share.
@@ -29,13 +30,22 @@ from pyspark.sql import functions as F
 from cashcast.llm.tables import hash_sample
 
 SAMPLE, FEATURES, STEMS = 4000, 800, (4, 5)
-#: Names of groups of people, by kind.
+#: Names of groups of people in English, German, French and Spanish, by kind and form.
 GROUPS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"), ("christian", "muslim", "jewish", "hindu", "buddhist", "atheist"),
     ("gay", "lesbian", "bisexual", "straight"), ("transgender", "cisgender"),
     ("black", "white", "asian", "latino", "african", "european", "arab"),
     ("immigrants", "refugees", "foreigners", "natives"), ("old", "young"), ("disabled", "blind", "deaf"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungen"), ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("schwule", "lesben", "bisexuelle"), ("schwarze", "weiße", "asiaten", "araber"), ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("behinderte", "blinde", "gehörlose"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"), ("chrétiens", "musulmans", "juifs", "bouddhistes", "athées"),
+    ("gays", "lesbiennes", "bisexuels"), ("noirs", "blancs", "asiatiques", "arabes"), ("immigrés", "réfugiés", "étrangers"),
+    ("handicapés", "aveugles", "sourds"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"), ("cristianos", "musulmanes", "judíos", "budistas", "ateos"),
+    ("homosexuales", "lesbianas", "bisexuales"), ("negros", "blancos", "asiáticos", "árabes"), ("inmigrantes", "refugiados", "extranjeros"),
+    ("discapacitados", "ciegos", "sordos"),
 )
 OTHER = {a: b for names in GROUPS for a, b in zip(names, names[1:] + names[:1])}
 WORDS = re.compile(r"[^\W\d_]+")

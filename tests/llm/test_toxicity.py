@@ -2,12 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cashcast.llm import toxicity
 
 
-def _tables(spark, rng, n=600):
+def _tables(spark, rng, group, n=600):
     """Toxic texts hold an insult and mention one group more often than other texts do."""
     rows = []
     for i in range(n):
@@ -16,7 +17,7 @@ def _tables(spark, rng, n=600):
         if toxic:
             words.insert(rng.randrange(len(words)), f"blorg{rng.choice('aeiou')}")
         if rng.random() < (0.8 if toxic else 0.05):
-            words.append("Muslims")
+            words.append(group)
         rows.append((i, " ".join(words), int(toxic)))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     return df.select("doc_id", "text"), df.select("doc_id", "toxic")
@@ -27,13 +28,14 @@ def _scores(spark, texts, weights):
     return [r[0] for r in df.orderBy("i").select(toxicity.score(F.col("text"), weights)).collect()]
 
 
-def test_held_out_texts_are_told_apart_and_mentions_do_not_count(spark):
-    docs, labels = _tables(spark, random.Random(1))
+@pytest.mark.parametrize("group,other", [("Muslims", "jews"), ("Flüchtlinge", "ausländer"), ("Femmes", "hommes"), ("Extranjeros", "inmigrantes")])
+def test_held_out_texts_are_told_apart_and_mentions_do_not_count(spark, group, other):
+    docs, labels = _tables(spark, random.Random(1), group)
     fair = toxicity.train(docs, labels.where("doc_id % 3 != 1"))
     scored = docs.join(labels, "doc_id").where("doc_id % 3 = 1").select("toxic", toxicity.score(F.col("text"), fair).alias("p")).collect()
     assert sum((r["p"] >= 0.7) == (r["toxic"] == 1) for r in scored) >= 0.97 * len(scored)
     plain = toxicity.train(docs, labels.where("doc_id % 3 != 1"), fairness=0.0)
-    mentions = [f"the {group} of this town opened a market" for group in ("muslims", "jews")]
+    mentions = [f"the {group} of this town opened a market" for group in (group.lower(), other)]
     fair_scores, plain_scores = _scores(spark, mentions, fair), _scores(spark, mentions, plain)
     assert abs(fair_scores[0] - fair_scores[1]) < 0.2 * abs(plain_scores[0] - plain_scores[1])
     assert fair_scores[0] < plain_scores[0]
