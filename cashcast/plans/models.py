@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashcast.models import explanations, retraining, scoring, selection, trees, tuning
+from cashcast.models import explanations, leafwise, retraining, scoring, selection, trees, tuning
 from cashcast.models.registry import load_model, report_path, table_path
 from cashcast.operators.evaluation import binary_metrics, regression_metrics
 from cashcast.plans.statements import stored_daily_table
@@ -149,3 +149,10 @@ def best_model_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     trees.ensure_models(spark, daily, data_dir, names)
     chosen = selection.best_model_per_agent(daily, {n: load_model(spark, data_dir, n) for n in names})
     return write_table(chosen, table_path(spark, data_dir, "best_model_per_agent"))
+
+
+def leafwise_deposit_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted deposit models grown by leaf and by level: their size and test error."""
+    daily = stored_daily_table(spark, data_dir)
+    return reduce(DataFrame.unionByName, [leafwise.compare_growth(spark, daily, data_dir, name)
+                                          for name in ("lgbm_deposit_classifier", "lgbm_deposit_regressor")])
