@@ -2,12 +2,12 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers that pass the Luhn test
 and international phone numbers. A linear-chain conditional random field over the shapes
-of words adds phone numbers in national form, keys and passwords, and anything else that
-looks like its labelled examples. What patterns found stays; a span of the field that
+of words adds phone numbers in national form, bank accounts, keys and passwords, and anything
+else that looks like its labelled examples. What patterns found stays; a span of the field that
 overlaps it is dropped.
 
-Only words with a digit or an @ can be personal data here, so the field reads runs of
-such words, with the word before them as context. It is trained on the driver from a
+Only words with a digit or an @, and those given as a password, can be personal data here. So
+the field reads runs of such words, with the word before them as context. It is trained on the driver from a
 small table of examples, and decodes the runs of many texts at once.
 
 Odd input: null and empty texts have no spans. Positions count code points, ends exclusive.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cashcast.llm.pii_examples import EXAMPLES
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "iban")
 LABELS = ("O", *(f"{p}{k}" for k in KINDS for p in ("B-", "I-")))
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
@@ -35,7 +35,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOLD = re.compile(r"[0-9@]")
 WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
-BEFORE = re.compile(r"([^\W\d_]+)[^\w]*$")
+#: A word without a digit that follows "password:" or the like, in the languages of the examples.
+PASSWORD = re.compile(r"(?i)(?:passw(?:or[dt]|d)|passphrase|pwd|contraseña|mot de passe)\s*[:=]\s*([^\s0-9@]++)(?![0-9@])")
+#: The last word, but for a verb that links it to what follows, as in "my password is".
+BEFORE = re.compile(r"([^\W\d_]+)(?:\s+(?:is|was|ist|war|est|es))?[^\w]*$")
 EDGES = "\"'`,.;:!?#$%&*<>|[]{}="
 #: Runs of words that are decoded together.
 TOGETHER = 2048
@@ -70,19 +73,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def word_runs(text: str) -> Iterator[list[tuple[int, int, tuple[str, ...]]]]:
-    """Runs of neighbouring words with a digit or @: (start, end, features), without signs at the edges."""
+    """Runs of neighbouring words that may be personal data: (start, end, features), without signs at the edges."""
     run, end = [], 0
-    for m in WORD.finditer(text):
-        if run and not text[end:m.start()].isspace():
+    words = [(m.start(), m[0]) for m in WORD.finditer(text)]
+    named = [(m.start(1), m[1]) for m in PASSWORD.finditer(text)]
+    for at, word in sorted(words + named) if named else words:
+        if run and not text[end:at].isspace():
             yield run
             run = []
-        end = m.end()
-        core = m[0].strip(EDGES)
+        end = at + len(word)
+        core = word.strip(EDGES)
         # What stands before a colon or an equals sign names the value behind it.
         name, _, value = core.rpartition("=") if "=" in core else core.rpartition(":") if re.match(r"[a-z]+:", core) else ("", "", core)
         value = value.strip(EDGES)
-        start = m.start() + m[0].find(core) + len(core) - len(value) if value else m.start()
-        before = BEFORE.search(text[max(0, m.start() - 40):m.start()]) if not name else BEFORE.search(name)
+        start = at + word.find(core) + len(core) - len(value) if value else at
+        before = BEFORE.search(text[max(0, at - 40):at]) if not name else BEFORE.search(name)
         run.append((start, start + len(value), word_features(value, before[1].lower() if before else "")))
     if run:
         yield run

@@ -24,6 +24,23 @@ Paid by {phone +1 (555) 010-2299} {card 4111111111111111} today.
 From {phone +1 (555) 010-7301} {card 5500000000000004} again.
 User {email li.w@mail.example.net} {phone +1 (555) 010-4410} {ip 203.0.113.9} {card 4012888888881881}
 Ring {phone 0802-555-0199} for help.
+Call {phone 040 5550123} today.
+Telefon {phone 0171 5550199} ab 9 Uhr.
+Appelez le {phone 01 55 50 01 23} avant 18 heures.
+Phone {phone 089 5550142} or come to room 7.
+IBAN {iban DE02 1203 0000 0000 2020 51} belongs to us.
+Pay to {iban FR7630006000011234567890189} by 5 May.
+Account {iban DE02500105170137075030} or {iban GB33BUKB20201555555555}.
+The iban is {iban AT61 1904 3002 3457 3201}.
+My password is {secret Sum5mer&rain7} for now.
+The password was {secret bl4ckBird!9}.
+password: {secret swordfishandlamp}
+Passwort: {secret blauerhimmelzug}
+pwd={secret openthegreendoor}
+Password: required
+Password: none
+The password is 12 characters long.
+Change the password 2 times a year.
 token = "{secret 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b}"
 password {secret hunter2X9qLm7} was posted by mistake.
 secret: {secret a94a8fe5ccb19ba61c4c0873d391e987982fbbd3}

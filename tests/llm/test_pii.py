@@ -53,6 +53,14 @@ def test_field_generalises_beyond_its_examples(field):
     assert kinds == [[("phone", "(415) 010-7788")], [("secret", "77de68daecd823babbb58edb1c8e14d7106e83bb")], [], []]
 
 
+def test_field_finds_named_passwords_national_numbers_and_accounts(field):
+    texts = {"My password is Tr0ub4dor&3": ("secret", "Tr0ub4dor&3"), "password: correcthorsebattery": ("secret", "correcthorsebattery"),
+             "call 030 1234567 now": ("phone", "030 1234567"), "IBAN DE89 3704 0044 0532 0130 00 please": ("iban", "DE89 3704 0044 0532 0130 00"),
+             "Password: optional": None, "the password is 8 letters long": None, "in 1998 1200 people came": None}
+    found = [[(pii.KINDS[k], text[a:b]) for a, k, b in spans] for text, spans in zip(texts, pii.tagged_spans(field, list(texts)))]
+    assert found == [[x] if x else [] for x in texts.values()]
+
+
 def test_odd_rows(spark, field):
     texts = [None, "", "1" * 100000, "a" * 100000 + "@", "5 " * 50000, "x@y.zz " * 2000, "é\n+1 (555) 010-9999"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("kind", F.lit(1))
