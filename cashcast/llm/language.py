@@ -9,9 +9,9 @@ An automaton follows a text in single steps through a table, so numpy parses man
 pieces of texts in all languages side by side. Texts are cut into pieces of
 ``PIECE`` characters for this, which costs each language the same extra phrase.
 
-The automata are built from a sample: about ``SAMPLE`` labelled documents of each
-language, ``SAMPLE_CHARS`` characters of each. These are passages spread evenly from its
-start to its end, since pages of one source often open alike, even in another language.
+The automata are built from a sample of about ``SAMPLE`` passages of each language. Labelled
+texts are cut into passages of ``PASSAGE`` characters from start to end, and a hash picks
+among all of these, so every part of every text counts alike, however long the text is.
 Only letters count, without case.
 
 Odd input: a null text or one without a letter is ``und`` with score 0; letters that
@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE, SAMPLE_CHARS, PASSAGES = 150, 250, 5
+SAMPLE, PASSAGE = 600, 60
 PIECE = 256
 #: Pieces that are parsed side by side.
 TOGETHER = 4096
@@ -123,23 +123,18 @@ class Parser:
         return total
 
 
-def _passages(text: Column) -> Column:
-    """A short text whole, else ``PASSAGES`` parts of equal length from all over it."""
-    length = SAMPLE_CHARS // PASSAGES
-    starts = [F.floor((F.length(text) - length) * i / (PASSAGES - 1)).cast("int") + 1 for i in range(PASSAGES)]
-    return F.when(F.length(text) <= SAMPLE_CHARS, F.array(text)).otherwise(F.array(*(F.substring(text, s, F.lit(length)) for s in starts)))
-
-
 def labelled_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> dict[str, str]:
-    """Some text of each language, taken from documents picked by a hash of their ids."""
+    """Passages of each language, picked by a hash of their document's id and their place in it."""
     given = labelled.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in given.groupBy("lang").count().collect()}
+    passages = F.ceil(F.length("text") / PASSAGE).cast("int")
+    sizes = {r["lang"]: r["n"] for r in given.groupBy("lang").agg(F.sum(passages).alias("n")).collect() if r["n"]}
     if not sizes:
         return {}
     limit = reduce(lambda c, x: c.when(F.col("lang") == x[0], int(min(1.0, SAMPLE / x[1]) * (1 << 40))), sizes.items(), F.when(F.lit(False), 0))
-    picked = given.where(F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1 << 40)) < limit)
+    places = F.filter(F.sequence(F.lit(0), passages - 1), lambda i: F.pmod(F.xxhash64("id", i, F.lit("language")), F.lit(1 << 40)) < limit)
+    picked = given.where(passages > 0).select("lang", F.transform(places, lambda i: F.substring("text", i * PASSAGE + 1, F.lit(PASSAGE))).alias("passages"))
     samples = dict.fromkeys(sizes, "")
-    for r in picked.select("lang", _passages(F.col("text")).alias("passages")).collect():
+    for r in picked.where(F.size("passages") > 0).collect():
         samples[r["lang"]] += "".join(map(plain, r["passages"]))
     return {k: v for k, v in samples.items() if v}
 
