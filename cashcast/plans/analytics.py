@@ -10,6 +10,7 @@ from cashcast.operators import analytics as an
 from cashcast.operators import decisions as dec
 from cashcast.operators import evaluation as ev
 from cashcast.operators import features as fe
+from cashcast.operators import network
 from cashcast.operators import splits as sp
 from cashcast.operators import timeseries as ts
 from cashcast.plans.statements import daily_table
@@ -55,6 +56,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.correlation_matrix(daily_table(spark, data_dir))
 
 
+def network_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric daily columns over all agents' days."""
+    return network.network_correlation(daily_table(spark, data_dir))
+
+
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawal, deposit and count totals per agent and calendar month."""
     return an.monthly_trend(daily_table(spark, data_dir))
