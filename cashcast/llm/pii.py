@@ -36,7 +36,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOLD = re.compile(r"[0-9@]")
 WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 #: A word without a digit that follows "password:" or the like, in the languages of the examples.
-PASSWORD = re.compile(r"(?i)(?:passw(?:or[dt]|d)|passphrase|pwd|contraseña|mot de passe)\s*[:=]\s*([^\s0-9@]++)(?![0-9@])")
+GIVEN = re.compile(r"[:=]\s*+([^\s0-9@]++)(?![0-9@])")
+PASSWORD = re.compile(r"(?i)(?:passw(?:or[dt]|d)|passphrase|pwd|contraseña|mot de passe)\s*$")
 #: The last word, but for a verb that links it to what follows, as in "my password is".
 BEFORE = re.compile(r"([^\W\d_]+)(?:\s+(?:is|was|ist|war|est|es))?[^\w]*$")
 EDGES = "\"'`,.;:!?#$%&*<>|[]{}="
@@ -76,7 +77,7 @@ def word_runs(text: str) -> Iterator[list[tuple[int, int, tuple[str, ...]]]]:
     """Runs of neighbouring words that may be personal data: (start, end, features), without signs at the edges."""
     run, end = [], 0
     words = [(m.start(), m[0]) for m in WORD.finditer(text)]
-    named = [(m.start(1), m[1]) for m in PASSWORD.finditer(text)]
+    named = [(m.start(1), m[1]) for m in GIVEN.finditer(text) if PASSWORD.search(text[max(0, m.start() - 20):m.start()])]
     for at, word in sorted(words + named) if named else words:
         if run and not text[end:at].isspace():
             yield run
