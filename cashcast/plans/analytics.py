@@ -10,11 +10,12 @@ from cashcast.operators import analytics as an
 from cashcast.operators import decisions as dec
 from cashcast.operators import evaluation as ev
 from cashcast.operators import features as fe
-from cashcast.operators import network
+from cashcast.operators import network, quantiles
 from cashcast.operators import splits as sp
 from cashcast.operators import timeseries as ts
 from cashcast.plans.statements import daily_table
 from cashcast.schema import DATE, TARGET_HAS_DEPOSIT, TARGET_WITHDRAWAL
+from cashcast.session import fresh_workspace
 from cashcast.sources import tables
 from cashcast.sources.sinks import write_table
 
@@ -81,6 +82,12 @@ def network_outlier_bounds_approx(spark: SparkSession, data_dir: str) -> DataFra
     return an.network_outlier_bounds_approx(daily_table(spark, data_dir))
 
 
+def network_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact network-wide quartiles, fences and outlying days per numeric column."""
+    stored = write_table(daily_table(spark, data_dir), fresh_workspace(spark, "network_outlier_bounds") + "/daily")
+    return quantiles.network_outlier_bounds(stored)
+
+
 def approx_weekday_withdrawal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-wide approximate 33rd, 66th and 90th withdrawal percentiles by weekday."""
     return an.approx_weekday_quantiles(daily_table(spark, data_dir))
