@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from cashcast.functions.dates import calendar_columns
 from cashcast.functions.money import MONEY_SCALE
-from cashcast.operators.scan import DEFAULT_BLOCK_WIDTH
-from cashcast.operators.statements import (dedupe_keep_reversals, lines_with_carried_balance,
-                                           valid_lines, with_category)
+from cashcast.operators.scan import DEFAULT_BLOCK_WIDTH, forward_fill_with_copies_removed
+from cashcast.operators.statements import dedupe_keep_reversals, valid_lines, with_amounts, with_category
 from cashcast.schema import (CANONICAL_COLUMNS, CATEGORIES, DATE, TARGET_DEPOSIT, TARGET_HAS_DEPOSIT,
                              TARGET_WITHDRAWAL, canonical_type)
 
@@ -28,10 +27,16 @@ KEYS = ["agent_id"]
 
 def kept_lines(lines: DataFrame, agents: DataFrame | None, keys: list[str] = KEYS,
                block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Categorised lines that reach the daily aggregate, with ``balance_carried``."""
-    carried = lines_with_carried_balance(lines, keys, block_width)
-    kept = dedupe_keep_reversals(valid_lines(carried), keys)
-    return with_category(kept, agents)
+    """Lines that reach the daily aggregate, with ``balance_carried`` and ``category``, a place in ``CATEGORIES``.
+
+    Texts are read before the first shuffle, so that only numbers and the reference travel.
+    """
+    number = F.array_position(F.array(*map(F.lit, CATEGORIES)), F.col("category")).cast("int") - 1
+    parsed = with_category(with_amounts(lines), agents).select(
+        *keys, "row_seq", "Reference", "day", "debit", "credit", "balance", "is_reversal", number.alias("category"))
+    carried = forward_fill_with_copies_removed(parsed, keys, "row_seq", "balance", "balance_carried",
+                                               default=0, block_width=block_width)
+    return dedupe_keep_reversals(valid_lines(carried), keys)
 
 
 def _units(col: str):
@@ -58,8 +63,8 @@ def daily_totals(kept: DataFrame, keys: list[str] = KEYS) -> DataFrame:
         F.count(F.lit(1)).alias("Transaction_Count"),
         F.max_by("balance_carried", "row_seq").alias("_closing"),
     ]
-    for cat in CATEGORIES:
-        is_cat = F.col("category") == cat
+    for number, cat in enumerate(CATEGORIES):
+        is_cat = F.col("category") == number
         amount = {"Withdrawal": credit, "Deposit": debit}.get(cat, amount_any)
         aggs.append(F.coalesce(F.sum(F.when(is_cat, amount)), F.lit(0).cast("bigint")).alias(f"_{cat}_amt"))
         aggs.append(F.count_if(is_cat).alias(f"{cat}_Count"))

@@ -18,7 +18,7 @@ def intraday_liquidity_need(lines: DataFrame, agents: DataFrame | None, keys: li
     its total; the totals of earlier blocks lift or lower the points of later ones, so a
     busy agent's day is never sorted in one task.
     """
-    kept = with_category(dedupe_keep_reversals(valid_lines(with_amounts(distinct_lines(lines, keys))), keys), agents)
+    kept = dedupe_keep_reversals(with_category(valid_lines(with_amounts(distinct_lines(lines, keys))), agents), keys)
     zero = F.lit(0).cast(MONEY_TYPE)
     withdrawn = F.when(F.col("category") == "Withdrawal", F.col("credit")).otherwise(zero)
     moves = with_block(kept, "row_seq", block_width).select(
