@@ -63,3 +63,10 @@ def test_tuning_ranks_each_setting_over_all_folds(spark):
         assert [(r["rank"], r["is_best"], r["folds"]) for r in ranked] == [(1, True, 2), (2, False, 2)]
         assert ranked[0]["mean_RMSE"] <= ranked[1]["mean_RMSE"]
         assert len({r["setting"] for r in ranked}) == 2
+
+
+def test_trees_train_in_no_more_tasks_than_needed(spark):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(1000).repartition(40)
+    assert trees.in_few_tasks(rows, 1000).rdd.getNumPartitions() == cores
+    assert trees.in_few_tasks(rows, 20 * trees.ROWS_PER_TASK + 1).rdd.getNumPartitions() == 21
+    assert trees.in_few_tasks(spark.range(1000).coalesce(1), 1000).rdd.getNumPartitions() == 1
