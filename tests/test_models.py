@@ -69,4 +69,4 @@ def test_trees_train_in_no_more_tasks_than_needed(spark):
     cores, rows = spark.sparkContext.defaultParallelism, spark.range(1000).repartition(40)
     assert trees.in_few_tasks(rows, 1000).rdd.getNumPartitions() == cores
     assert trees.in_few_tasks(rows, 20 * trees.ROWS_PER_TASK + 1).rdd.getNumPartitions() == 21
-    assert trees.in_few_tasks(spark.range(1000).coalesce(1), 1000).rdd.getNumPartitions() == 1
+    assert trees.in_few_tasks(spark.range(0, 1000, 1, 1), 1000).rdd.getNumPartitions() == 1
