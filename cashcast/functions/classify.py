@@ -38,8 +38,22 @@ def _contains(col: Column, parts) -> Column:
 def transaction_category(narration, reference, debit, credit,
                          provider=None, settlement_account=None, wallet_account=None) -> Column:
     """Category of a statement line; ``debit`` and ``credit`` are numbers (missing as 0)."""
-    n = F.upper(F.coalesce(_col(narration), F.lit("")))
-    r = F.upper(F.coalesce(_col(reference), F.lit("")))
+    return category_of_upper_cased(upper_cased(narration), upper_cased(reference), debit, credit,
+                                   provider, settlement_account, wallet_account)
+
+
+def upper_cased(text) -> Column:
+    """``text`` as the rules compare it."""
+    return F.upper(F.coalesce(_col(text), F.lit("")))
+
+
+def category_of_upper_cased(narration, reference, debit, credit,
+                            provider=None, settlement_account=None, wallet_account=None) -> Column:
+    """Category of a line whose texts went through :func:`upper_cased`.
+
+    The rules look at each text some twenty times. Given as columns, texts are upper-cased once.
+    """
+    n, r = _col(narration), _col(reference)
     debit, credit = _col(debit), _col(credit)
     prov = F.upper(_col(provider))
     a, b = _col(settlement_account), _col(wallet_account)

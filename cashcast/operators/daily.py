@@ -30,18 +30,20 @@ def kept_lines(lines: DataFrame, agents: DataFrame | None, keys: list[str] = KEY
     """Lines that reach the daily aggregate, with ``balance_carried`` and ``category``, a place in ``CATEGORIES``.
 
     Texts are read before the first shuffle, so that only numbers and the reference travel.
+    ``debit`` and ``credit`` are whole numbers of 1/10,000 naira: exact, and cheaper to
+    compare, move and add up than decimals. Lines without a day drop out, so theirs are 0.
     """
     number = F.array_position(F.array(*map(F.lit, CATEGORIES)), F.col("category")).cast("int") - 1
     parsed = with_category(with_amounts(lines), agents).select(
-        *keys, "row_seq", "Reference", "day", "debit", "credit", "balance", "is_reversal", number.alias("category"))
+        *keys, "row_seq", "Reference", "day", _units("debit").alias("debit"), _units("credit").alias("credit"),
+        F.col("balance").cast("double").alias("balance"), "is_reversal", number.alias("category"))
     carried = forward_fill_with_copies_removed(parsed, keys, "row_seq", "balance", "balance_carried",
                                                default=0, block_width=block_width)
-    return dedupe_keep_reversals(valid_lines(carried), keys)
+    return dedupe_keep_reversals(valid_lines(carried).drop("balance"), keys)
 
 
 def _units(col: str):
-    """Money as a whole number of ten-thousandths: exact, and summed as longs."""
-    return (F.col(col) * F.lit(MONEY_SCALE)).cast("bigint")
+    return F.when(F.col("day").isNotNull(), (F.col(col) * F.lit(MONEY_SCALE)).cast("bigint")).otherwise(0)
 
 
 def _money(units):
@@ -55,7 +57,7 @@ def daily_totals(kept: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     are summed as exact long counts of 1/10,000 naira, which is exact like a
     decimal sum but runs on primitive longs.
     """
-    debit, credit = _units("debit"), _units("credit")
+    debit, credit = F.col("debit"), F.col("credit")
     amount_any = F.when(credit > 0, credit).otherwise(debit)
     aggs = [
         F.sum(debit).alias("_debit"),
@@ -72,7 +74,7 @@ def daily_totals(kept: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     cols = {
         "Total_Debit": _money(F.col("_debit")),
         "Total_Credit": _money(F.col("_credit")),
-        "Closing_Balance": F.col("_closing").cast("double"),
+        "Closing_Balance": F.col("_closing"),
         "Net_Flow": _money(F.col("_credit") - F.col("_debit")),
     }
     for cat in CATEGORIES:
