@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cashcast.functions.bands import band_inclusive
@@ -261,10 +261,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk band of today's withdrawal as the forecast of the target's band, per agent."""
-    daily = daily_table(spark, data_dir)
-    q = dec.target_quantiles(daily)
-    j = daily.join(q, "agent_id")
-    scored = j.select(
+    # Quantiles beside the days they come from, so that the daily table is built once.
+    agent = Window.partitionBy("agent_id")
+    banded = daily_table(spark, data_dir).select(
+        "agent_id", TARGET_WITHDRAWAL, "Withdrawal_Amount", F.percentile(TARGET_WITHDRAWAL, 0.33).over(agent).alias("q_low"),
+        F.percentile(TARGET_WITHDRAWAL, 0.67).over(agent).alias("q_high"))
+    scored = banded.select(
         "agent_id",
         band_inclusive(F.col(TARGET_WITHDRAWAL), F.col("q_low"), F.col("q_high")).alias("actual"),
         band_inclusive(F.col("Withdrawal_Amount"), F.col("q_low"), F.col("q_high")).alias("predicted"))
