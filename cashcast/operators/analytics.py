@@ -60,19 +60,35 @@ def trend_series(daily: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return long.select(*keys, "series", DATE, "value").sortWithinPartitions(*keys, "series", DATE)
 
 
+def _quantile(ordered: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
+    """Per column, the quantile of its first ``n`` values, linear between neighbours."""
+    at = np.maximum(n - 1, 0) * share
+    low, high = np.floor(at), np.ceil(at)
+    below, above = (np.take_along_axis(ordered, i.astype(int)[None], axis=0)[0] for i in (low, high))
+    return np.where(below == above, below, (high - at) * below + (at - low) * above)
+
+
+def _fences(keys: list[str], columns: list[str]):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = np.sort(pdf[columns].to_numpy("float64"), axis=0)      # missing ones last
+        n = (~np.isnan(values)).sum(axis=0)
+        q1, q3 = _quantile(values, n, 0.25), _quantile(values, n, 0.75)
+        lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] * len(columns) for k in keys}, "column_name": columns, "lower_bound": lower,
+                             "upper_bound": upper, "outlier_count": ((values < lower) | (values > upper)).sum(axis=0)})
+    return fn
+
+
 def iqr_outlier_report(daily: DataFrame, keys: list[str] = KEYS, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Per agent and column: Tukey fences from exact quartiles and days strictly outside."""
-    long = _long(daily, [*keys, DATE], columns, "column_name")
-    w = Window.partitionBy(*keys, "column_name")
-    q1, q3 = F.percentile("value", 0.25).over(w), F.percentile("value", 0.75).over(w)
-    fenced = long.withColumns({"_q1": q1, "_q3": q3}).withColumns({
-        "lower_bound": F.col("_q1") - 1.5 * (F.col("_q3") - F.col("_q1")),
-        "upper_bound": F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1")),
-    })
-    out = (F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound"))
-    return fenced.groupBy(*keys, "column_name").agg(
-        F.first("lower_bound").alias("lower_bound"), F.first("upper_bound").alias("upper_bound"),
-        F.count_if(out).alias("outlier_count"))
+    """Per agent and column: Tukey fences from exact quartiles and days strictly outside.
+
+    An agent's days, bounded by the calendar, are moved once as they are, not once per column.
+    """
+    schema = T.StructType([*(daily.schema[k] for k in keys), T.StructField("column_name", T.StringType()),
+                           T.StructField("lower_bound", T.DoubleType()), T.StructField("upper_bound", T.DoubleType()),
+                           T.StructField("outlier_count", T.LongType())])
+    days = daily.select(*keys, *[F.col(c).cast("double").alias(c) for c in columns])
+    return days.groupBy(*keys).applyInPandas(_fences(keys, columns), schema)
 
 
 def network_outlier_bounds_approx(daily: DataFrame, columns: list[str] = NUMERIC_COLUMNS,

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 
 from cashcast.operators import quantiles
+from cashcast.operators.analytics import iqr_outlier_report
 
 
 def test_keys_sort_like_their_values():
@@ -42,3 +43,11 @@ def test_quantiles_equal_spark_percentiles_at_the_ends_too(spark):
     n, found = quantiles.exact_quantiles(rows, ["v"], shares)["v"]
     want = rows.selectExpr(f"percentile(v, array({', '.join(map(str, shares))})) q").first()["q"]
     assert n == 1000 and np.allclose(found, want, rtol=1e-14, atol=0)
+
+
+def test_outlier_report_moves_each_day_once(spark):
+    days = spark.createDataFrame([(1, float(v), None) for v in (1, 2, 3, 4, 100)] + [(2, 5.0, 7.0)], "agent_id bigint, a double, b double")
+    report = iqr_outlier_report(days, columns=["a", "b"])
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(tuple(r) for r in report.collect()) == [
+        (1, "a", -1.0, 7.0, 1), (1, "b", None, None, 0), (2, "a", 5.0, 5.0, 0), (2, "b", 7.0, 7.0, 0)]
